@@ -1,0 +1,58 @@
+"""Each query against its DuckDB reference SQL, on the regular and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from courtside.operators import finals as fo
+from courtside.operators import leaderboards as lb
+from courtside.operators import player_form as pfo
+from courtside.operators import team_records as tro
+from courtside.plans import finals, leaderboards, player_form, team_records
+from tests.compare import assert_same
+from tests.conftest import data_root, duck
+
+CASES = {
+    "career_points_leaders": (leaderboards.career_points_leaders, lb.CAREER_POINTS_LEADERS_SQL),
+    "career_assists_leaders": (leaderboards.career_assists_leaders, lb.CAREER_ASSISTS_LEADERS_SQL),
+    "career_rebounds_leaders": (leaderboards.career_rebounds_leaders, lb.CAREER_REBOUNDS_LEADERS_SQL),
+    "career_blocks_leaders": (leaderboards.career_blocks_leaders, lb.CAREER_BLOCKS_LEADERS_SQL),
+    "career_steals_leaders": (leaderboards.career_steals_leaders, lb.CAREER_STEALS_LEADERS_SQL),
+    "career_threes_leaders": (leaderboards.career_threes_leaders, lb.CAREER_THREES_LEADERS_SQL),
+    "career_minutes_leaders": (leaderboards.career_minutes_leaders, lb.CAREER_MINUTES_LEADERS_SQL),
+    "career_triple_doubles": (leaderboards.career_triple_doubles, lb.CAREER_TRIPLE_DOUBLES_SQL),
+    "three_point_leaders": (leaderboards.three_point_leaders, lb.THREE_POINT_LEADERS_SQL),
+    "five_three_games": (leaderboards.five_three_games, lb.FIVE_THREE_GAMES_SQL),
+    "efficient_playoff_scorers": (leaderboards.efficient_playoff_scorers, lb.EFFICIENT_PLAYOFF_SCORERS_SQL),
+    "playoff_triple_double_club": (leaderboards.playoff_triple_double_club, lb.PLAYOFF_TRIPLE_DOUBLE_CLUB_SQL),
+    "all_round_playoff_runs": (leaderboards.all_round_playoff_runs, lb.ALL_ROUND_PLAYOFF_RUNS_SQL),
+    "milestone_seasons": (leaderboards.milestone_seasons, lb.MILESTONE_SEASONS_SQL),
+    "player_season_totals": (leaderboards.player_season_totals, lb.PLAYER_SEASON_TOTALS_SQL),
+    "finals_dates": (finals.finals_dates, fo.FINALS_DATES_SQL),
+    "finals_matchups": (finals.finals_matchups, fo.FINALS_MATCHUPS_SQL),
+    "finals_player_rows": (finals.finals_player_rows, fo.FINALS_PLAYER_ROWS_SQL),
+    "finals_team_rows": (finals.finals_team_rows, fo.FINALS_TEAM_ROWS_SQL),
+    "finals_series_summary": (finals.finals_series_summary, fo.FINALS_SERIES_SUMMARY_SQL),
+    "active_finals_veterans": (finals.active_finals_veterans, fo.ACTIVE_FINALS_VETERANS_SQL),
+    "finals_shot_volume": (finals.finals_shot_volume, fo.FINALS_SHOT_VOLUME_SQL),
+    "finals_podium": (finals.finals_podium, fo.FINALS_PODIUM_SQL),
+    "finals_ppg_bos": (finals.finals_ppg_bos, fo.FINALS_PPG_BOS_SQL),
+    "finals_threes_bos": (finals.finals_threes_bos, fo.FINALS_THREES_BOS_SQL),
+    "season_standings": (team_records.season_standings, tro.SEASON_STANDINGS_SQL),
+    "opening_win_streaks": (team_records.opening_win_streaks, tro.OPENING_WIN_STREAKS_SQL),
+    "longest_win_streaks": (team_records.longest_win_streaks, tro.LONGEST_WIN_STREAKS_SQL),
+    "head_to_head_records": (team_records.head_to_head_records, tro.HEAD_TO_HEAD_RECORDS_SQL),
+    "career_milestone_games": (player_form.career_milestone_games, pfo.CAREER_MILESTONE_GAMES_SQL),
+    "rolling_scoring_form": (player_form.rolling_scoring_form, pfo.ROLLING_SCORING_FORM_SQL),
+    "teammate_triple_doubles": (player_form.teammate_triple_doubles, pfo.TEAMMATE_TRIPLE_DOUBLES_SQL),
+    "rookie_playoff_points": (player_form.rookie_playoff_points, pfo.ROOKIE_PLAYOFF_POINTS_SQL),
+    "period_podium": (player_form.period_podium, pfo.PERIOD_PODIUM_SQL),
+}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, size):
+    job, sql = CASES[name]
+    root = data_root(size)
+    assert_same(job(spark, root), duck(root), sql)
