@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from courtside.operators import box_scores as bxo
 from courtside.operators import finals as fo
+from courtside.operators import ingest as ino
+from courtside.operators import quality as qo
 from courtside.operators import leaderboards as lb
 from courtside.operators import player_form as pfo
 from courtside.operators import team_records as tro
-from courtside.plans import finals, leaderboards, player_form, team_records
+from courtside.plans import box_scores, finals, ingest, leaderboards, player_form, quality, team_records
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -47,6 +50,31 @@ CASES = {
     "teammate_triple_doubles": (player_form.teammate_triple_doubles, pfo.TEAMMATE_TRIPLE_DOUBLES_SQL),
     "rookie_playoff_points": (player_form.rookie_playoff_points, pfo.ROOKIE_PLAYOFF_POINTS_SQL),
     "period_podium": (player_form.period_podium, pfo.PERIOD_PODIUM_SQL),
+    "decode_season_ids": (ingest.decode_season_ids, ino.DECODE_SEASON_IDS_SQL),
+    "season_calendar": (ingest.season_calendar, ino.SEASON_CALENDAR_SQL),
+    "game_log_eras": (ingest.game_log_eras, ino.GAME_LOG_ERAS_SQL),
+    "game_index": (ingest.game_index, ino.GAME_INDEX_SQL),
+    "expected_fetch_slices": (ingest.expected_fetch_slices, ino.EXPECTED_FETCH_SLICES_SQL),
+    "pending_box_score_games": (ingest.pending_box_score_games, ino.PENDING_BOX_SCORE_GAMES_SQL),
+    "directory_ids_by_final_year": (ingest.directory_ids_by_final_year, ino.DIRECTORY_IDS_BY_FINAL_YEAR_SQL),
+    "player_rows_per_date": (quality.player_rows_per_date, qo.PLAYER_ROWS_PER_DATE_SQL),
+    "detail_rows_per_season": (quality.detail_rows_per_season, qo.DETAIL_ROWS_PER_SEASON_SQL),
+    "directory_duplicate_ids": (quality.directory_duplicate_ids, qo.DIRECTORY_DUPLICATE_IDS_SQL),
+    "required_field_nulls": (quality.required_field_nulls, qo.REQUIRED_FIELD_NULLS_SQL),
+    "team_player_points_mismatch": (quality.team_player_points_mismatch, qo.TEAM_PLAYER_POINTS_MISMATCH_SQL),
+    "log_players_missing_from_directory": (
+        quality.log_players_missing_from_directory,
+        qo.LOG_PLAYERS_MISSING_FROM_DIRECTORY_SQL,
+    ),
+    "namesake_report": (quality.namesake_report, qo.NAMESAKE_REPORT_SQL),
+    "directory_year_mismatch": (quality.directory_year_mismatch, qo.DIRECTORY_YEAR_MISMATCH_SQL),
+    "box_score_completeness_check": (quality.box_score_completeness_check, qo.BOX_SCORE_COMPLETENESS_CHECK_SQL),
+    "box_score_player_records": (box_scores.box_score_player_records, bxo.BOX_SCORE_PLAYER_RECORDS_SQL),
+    "box_score_team_records": (box_scores.box_score_team_records, bxo.BOX_SCORE_TEAM_RECORDS_SQL),
+    "box_score_doc_violations": (box_scores.box_score_doc_violations, bxo.BOX_SCORE_DOC_VIOLATIONS_SQL),
+    "box_score_minutes_parse": (box_scores.box_score_minutes_parse, bxo.BOX_SCORE_MINUTES_PARSE_SQL),
+    "staged_box_rows_per_date": (box_scores.staged_box_rows_per_date, bxo.STAGED_BOX_ROWS_PER_DATE_SQL),
+    "detail_repair_plan": (box_scores.detail_repair_plan, bxo.DETAIL_REPAIR_PLAN_SQL),
 }
 
 
