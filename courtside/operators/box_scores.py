@@ -17,7 +17,7 @@ ENTITY_RESULT_SET = {"player": "PlayerStats", "team": "TeamStats"}
 
 def minutes_parse(docs: DataFrame) -> DataFrame:
     """Seconds played of each player record of each game's latest document."""
-    recs = payloads.records(payloads.latest_documents(docs), "PlayerStats", keep_keys=False)
+    recs = payloads.records(payloads.latest_documents(docs), "PlayerStats", keys=[])
     return recs.select(
         "GAME_ID",
         "PLAYER_ID",
@@ -49,10 +49,14 @@ def staged_rows_per_date(docs: DataFrame) -> DataFrame:
 
 
 def chosen_documents(docs: DataFrame, team_logs: DataFrame, since: str = BOX_SCORE_START) -> DataFrame:
-    """The latest document of each indexed game since ``since``, with the game's GAME_DATE."""
-    games = game_index(team_logs, since)
+    """The latest document of each indexed game since ``since``, with the game's date as index_date.
+
+    (The landed ``game_date`` text stays; names differ only in case would collide.)
+    """
+    games = game_index(team_logs, since).withColumnsRenamed({"GAME_ID": "_index_game_id", "GAME_DATE": "index_date"})
     latest = payloads.latest_documents(docs)
-    return latest.join(games, latest["game_id"] == games["GAME_ID"], "inner").drop("GAME_ID")
+    joined = latest.join(games, latest["game_id"] == games["_index_game_id"], "inner")
+    return joined.drop("_index_game_id")
 
 
 def staged_records(docs: DataFrame, team_logs: DataFrame, result_set: str) -> tuple[DataFrame, DataFrame]:
@@ -65,16 +69,16 @@ def staged_records(docs: DataFrame, team_logs: DataFrame, result_set: str) -> tu
     chosen = chosen_documents(docs, team_logs)
     bad_docs = payloads.invalid_documents(chosen, result_set)
     bad = chosen.join(bad_docs, ["game_id", "fetched_at"], "left_semi").select(
-        "GAME_DATE", "game_id", "fetched_at"
+        F.col("index_date").alias("GAME_DATE"), "game_id", "fetched_at"
     )
     bad_dates = bad.select(F.col("GAME_DATE").alias("_bad_date")).distinct()
-    good = chosen.join(bad_dates, chosen["GAME_DATE"] == bad_dates["_bad_date"], "left_anti")
+    good = chosen.join(bad_dates, chosen["index_date"] == bad_dates["_bad_date"], "left_anti")
     schema, _ = BOX_RESULT_SETS[result_set]
-    recs = payloads.records(good.select("GAME_DATE", "game_id", "fetched_at", "body"), result_set)
+    recs = payloads.records(good, result_set, keys=["index_date"])
     out = recs.select(
         *column_names(schema),
-        F.col("GAME_DATE").alias("_GAME_DATE"),
-        era_by_calendar("GAME_DATE").alias("era"),
+        F.col("index_date").alias("_GAME_DATE"),
+        era_by_calendar("index_date").alias("era"),
     )
     return out, bad
 
@@ -99,8 +103,8 @@ def box_score_sync_plan(docs: DataFrame, team_logs: DataFrame, loaded: DataFrame
     """Sync plan of the box-score table of ``result_set`` against the latest documents."""
     dates = game_index(team_logs, BOX_SCORE_START).select("GAME_DATE").distinct()
     chosen = chosen_documents(docs, team_logs)
-    counts = payloads.record_counts(chosen.select("GAME_DATE", "game_id", "fetched_at", "body"))
-    staged = counts.groupBy("GAME_DATE").agg(F.sum(f"{result_set}_records").alias("staged"))
+    counts = payloads.record_counts(chosen.select("index_date", "game_id", "fetched_at", "body"))
+    staged = counts.groupBy(F.col("index_date").alias("GAME_DATE")).agg(F.sum(f"{result_set}_records").alias("staged"))
     loaded_counts = loaded.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(
         F.count(F.lit(1)).alias("loaded_rows")
     )
@@ -197,17 +201,19 @@ BOX_SCORE_PLAYER_RECORDS_SQL = box_records_sql("PlayerStats")
 BOX_SCORE_TEAM_RECORDS_SQL = box_records_sql("TeamStats")
 
 
-def _violations_sql() -> str:
+def violations_sql(source: str = "box_score_docs", result_sets: tuple[str, ...] = tuple(BOX_RESULT_SETS)) -> str:
+    """DuckDB SQL of ``payloads.violations`` over the documents of relation ``source``."""
     parts = ["SELECT game_id, fetched_at, NULL AS result_set, NULL AS field, 'malformed' AS problem "
-             "FROM box_score_docs WHERE NOT json_valid(body)"]
-    for rs, (schema, required) in BOX_RESULT_SETS.items():
+             f"FROM {source} WHERE NOT json_valid(body)"]
+    for rs in result_sets:
+        schema, required = BOX_RESULT_SETS[rs]
         known = ", ".join(f"'{f.name}'" for f in schema.fields)
         numeric = ", ".join(
             f"'{f.name}'" for f in schema.fields if f.dataType.simpleString() in ("bigint", "double")
         )
         recs = (
             f"(SELECT game_id, fetched_at, unnest(json_extract(body, '$.{rs}[*]')) AS rec "
-            f"FROM box_score_docs WHERE json_valid(body))"
+            f"FROM {source} WHERE json_valid(body))"
         )
         keyed = f"(SELECT game_id, fetched_at, rec, unnest(json_keys(rec)) AS k FROM {recs})"
         parts.append(
@@ -225,7 +231,7 @@ def _violations_sql() -> str:
     return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
 
 
-BOX_SCORE_DOC_VIOLATIONS_SQL = _violations_sql()
+BOX_SCORE_DOC_VIOLATIONS_SQL = violations_sql()
 
 BOX_SCORE_MINUTES_PARSE_SQL = f"""
 WITH d AS ({_LATEST_DOCS_SQL}),
@@ -241,3 +247,25 @@ SELECT GAME_ID, PLAYER_ID, MIN,
        MIN IS NULL OR regexp_matches(MIN, '^\\s*$') OR regexp_matches(MIN, '^\\s*[0-9]+:[0-5][0-9]\\s*$') AS readable
 FROM m
 """
+
+
+def sync_box_scores_sql(result_set: str) -> str:
+    """DuckDB SQL of the table a box-score sync leaves: valid dates of the latest documents."""
+    schema, _ = BOX_RESULT_SETS[result_set]
+    fields = ",\n       ".join(_typed_field_sql(f.name, f.dataType.simpleString()) for f in schema.fields)
+    return f"""
+WITH g AS (SELECT DISTINCT GAME_ID, GAME_DATE FROM team_game_logs WHERE GAME_DATE >= DATE '1996-10-01'),
+d AS ({_LATEST_DOCS_SQL}),
+c AS (SELECT d.*, g.GAME_DATE AS index_date FROM d JOIN g ON d.game_id = g.GAME_ID),
+v AS ({violations_sql("c", (result_set,))}),
+bad AS (SELECT DISTINCT c.index_date FROM c JOIN v ON c.game_id = v.game_id AND c.fetched_at = v.fetched_at),
+good AS (SELECT * FROM c WHERE index_date NOT IN (SELECT index_date FROM bad)),
+r AS (SELECT index_date, unnest(json_extract(body, '$.{result_set}[*]')) AS rec FROM good WHERE json_valid(body))
+SELECT {fields},
+       index_date AS _GAME_DATE, CASE WHEN year(index_date) < 2000 THEN 'B2000' ELSE 'A2000' END AS era
+FROM r
+"""
+
+
+SYNC_PLAYER_BOX_SCORES_SQL = sync_box_scores_sql("PlayerStats")
+SYNC_TEAM_BOX_SCORES_SQL = sync_box_scores_sql("TeamStats")

@@ -55,7 +55,7 @@ def load_player_directory_table(spark: SparkSession, root: str, location: str |
     typed, violations = sinks.conform(snapshot, schemas.PLAYER_DIRECTORY, schemas.DIRECTORY_REQUIRED)
     sinks.require_valid(violations, "player directory")
     sinks.replace_table(typed, path)
-    table = spark.read.schema(schemas.PLAYER_DIRECTORY).parquet(path)
+    table = sinks.read_partitioned(spark, path, schemas.PLAYER_DIRECTORY)
     return DirectoryLoad(table, quality.duplicate_keys(table, ["PERSON_ID"]))
 
 
@@ -178,3 +178,30 @@ def sync_player_box_scores(spark: SparkSession, root: str) -> DataFrame:
 def sync_team_box_scores(spark: SparkSession, root: str) -> DataFrame:
     """Sync the team box-score table with the landed documents; returns the table."""
     return sync_box_scores(spark, root, "TeamStats").table
+
+
+# Reference SQL (DuckDB) of the loaded game-log tables.
+
+_LOG_ERA_SQL = "CASE WHEN TRY_CAST(substr(SEASON_ID, 2) AS BIGINT) < 2000 THEN 'B2000' ELSE 'A2000' END AS era"
+
+BACKFILL_PLAYER_GAME_LOGS_SQL = f"""
+SELECT * EXCLUDE (_FETCHED_AT), {_LOG_ERA_SQL} FROM player_game_logs
+QUALIFY row_number() OVER (PARTITION BY GAME_ID, PLAYER_ID ORDER BY _FETCHED_AT DESC) = 1
+"""
+
+BACKFILL_TEAM_GAME_LOGS_SQL = f"""
+SELECT * EXCLUDE (_FETCHED_AT), {_LOG_ERA_SQL} FROM team_game_logs
+QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY _FETCHED_AT DESC) = 1
+"""
+
+DAILY_PLAYER_LOG_LOAD_SQL = (
+    f"SELECT * FROM ({BACKFILL_PLAYER_GAME_LOGS_SQL}) "
+    "WHERE GAME_DATE = (SELECT max(GAME_DATE) FROM player_game_logs)"
+)
+
+DAILY_TEAM_LOG_LOAD_SQL = (
+    f"SELECT * FROM ({BACKFILL_TEAM_GAME_LOGS_SQL}) "
+    "WHERE GAME_DATE = (SELECT max(GAME_DATE) FROM team_game_logs)"
+)
+
+LOAD_PLAYER_DIRECTORY_SQL = "SELECT * FROM player_directory"

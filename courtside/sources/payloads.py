@@ -30,11 +30,15 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return latest_per_key(docs, ["game_id"], "fetched_at")
 
 
-def records(docs: DataFrame, result_set: str, keep_keys: bool = True) -> DataFrame:
-    """One typed row per element of ``result_set`` in every body that is valid JSON."""
+def records(docs: DataFrame, result_set: str, keys: list[str] | None = None) -> DataFrame:
+    """One typed row per element of ``result_set`` in every body that is valid JSON.
+
+    ``keys`` are the document columns carried onto each record (default: all
+    landing keys).
+    """
     record_schema, _ = BOX_RESULT_SETS[result_set]
     body_schema = T.StructType([T.StructField(result_set, T.ArrayType(record_schema))])
-    keys = [c for c in docs.columns if c != "body"] if keep_keys else []
+    keys = [c for c in docs.columns if c != "body"] if keys is None else keys
     parsed = docs.where(is_json(F.col("body"))).select(
         *keys, F.explode(F.from_json("body", body_schema)[result_set]).alias("_r")
     )

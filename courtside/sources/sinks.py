@@ -113,7 +113,9 @@ def replace_date(spark: SparkSession, df: DataFrame, path: str, partition_col: s
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a day-partitioned table back with its declared schema (partition column typed)."""
-    return spark.read.schema(schema).parquet(path)
+    # Drop cached file listings of the path: a load may just have rewritten it.
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_partitioned_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
