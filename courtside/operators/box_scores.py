@@ -269,3 +269,18 @@ FROM r
 
 SYNC_PLAYER_BOX_SCORES_SQL = sync_box_scores_sql("PlayerStats")
 SYNC_TEAM_BOX_SCORES_SQL = sync_box_scores_sql("TeamStats")
+
+BOX_SCORE_SYNC_PLAN_SQL = f"""
+WITH g AS (SELECT DISTINCT GAME_ID, GAME_DATE FROM team_game_logs WHERE GAME_DATE >= DATE '1996-10-01'),
+d AS ({_LATEST_DOCS_SQL}),
+c AS (SELECT d.*, g.GAME_DATE AS index_date FROM d JOIN g ON d.game_id = g.GAME_ID),
+s AS (SELECT index_date AS GAME_DATE,
+             sum(coalesce(try(json_array_length(try(json(body)), '$.PlayerStats')), 0)) AS staged
+      FROM c GROUP BY 1),
+l AS (SELECT _GAME_DATE AS GAME_DATE, count(*) AS loaded_rows FROM ({SYNC_PLAYER_BOX_SCORES_SQL}) GROUP BY 1),
+dates AS (SELECT DISTINCT GAME_DATE FROM g)
+SELECT dates.GAME_DATE, CAST(coalesce(s.staged, 0) AS BIGINT) AS staged, CAST(l.loaded_rows AS BIGINT) AS loaded_rows,
+       CASE WHEN coalesce(s.staged, 0) = 0 OR coalesce(s.staged, 0) = l.loaded_rows THEN 'skip'
+            WHEN l.loaded_rows IS NULL THEN 'create' ELSE 'replace' END AS action
+FROM dates LEFT JOIN s ON dates.GAME_DATE = s.GAME_DATE LEFT JOIN l ON dates.GAME_DATE = l.GAME_DATE
+"""

@@ -39,5 +39,9 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in LANDED_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        path = f"{root}/{name}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        if os.path.exists(f"{root}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -75,6 +75,7 @@ CASES = {
     "box_score_minutes_parse": (box_scores.box_score_minutes_parse, bxo.BOX_SCORE_MINUTES_PARSE_SQL),
     "staged_box_rows_per_date": (box_scores.staged_box_rows_per_date, bxo.STAGED_BOX_ROWS_PER_DATE_SQL),
     "detail_repair_plan": (box_scores.detail_repair_plan, bxo.DETAIL_REPAIR_PLAN_SQL),
+    "box_score_sync_plan": (box_scores.box_score_sync_plan, bxo.BOX_SCORE_SYNC_PLAN_SQL),
 }
 
 
