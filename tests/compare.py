@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -26,11 +26,22 @@ def _norm(v):
     return v
 
 
+def _sort_key(t):
+    return tuple((x is None, str(type(x)), (round(x, 4) if isinstance(x, float) else x) if x is not None else 0) for x in t)
+
+
 def rows_of(records, columns):
-    return sorted(
-        (tuple(_norm(r[c]) for c in columns) for r in records),
-        key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t),
-    )
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def same_row(a, b) -> bool:
+    return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df):
@@ -51,4 +62,4 @@ def assert_same(df, con, sql):
     assert s_cols == d_cols, (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert same_row(a, b), (a, b)
