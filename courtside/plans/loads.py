@@ -70,23 +70,27 @@ def _game_log_rows(staged: DataFrame, schema: T.StructType, key_rows) -> DataFra
     return typed.withColumn("era", era_by_season("SEASON_ID")), violations
 
 
-def _backfill(spark: SparkSession, staged: DataFrame, schema: T.StructType, key_rows, path: str) -> DataFrame:
+def _backfill(spark: SparkSession, staged: DataFrame, schema: T.StructType, key_rows, path: str, keys) -> DataFrame:
     rows, violations = _game_log_rows(staged, schema, key_rows)
     sinks.require_valid(violations, "game-log backfill")
-    sinks.replace_table(rows, path, "GAME_DATE")
+    sinks.replace_table(rows, path, "GAME_DATE", keys)
     return sinks.read_partitioned(spark, path, _with_era(schema))
 
 
 def backfill_player_game_logs(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load every season of staged player logs into the day-partitioned table (idempotent)."""
     path = _location(spark, root, PLAYER_GAMES_TABLE, location)
-    return _backfill(spark, tables.player_game_logs(spark, root), schemas.PLAYER_GAMES, current_player_rows, path)
+    return _backfill(
+        spark, tables.player_game_logs(spark, root), schemas.PLAYER_GAMES, current_player_rows, path, ["GAME_ID", "PLAYER_ID"]
+    )
 
 
 def backfill_team_game_logs(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load every season of staged team logs into the day-partitioned table (idempotent)."""
     path = _location(spark, root, TEAM_GAMES_TABLE, location)
-    return _backfill(spark, tables.team_game_logs(spark, root), schemas.TEAM_GAMES, current_team_rows, path)
+    return _backfill(
+        spark, tables.team_game_logs(spark, root), schemas.TEAM_GAMES, current_team_rows, path, ["GAME_ID", "TEAM_ID"]
+    )
 
 
 def _latest_date(df: DataFrame) -> dt.date | None:
@@ -147,6 +151,7 @@ def sync_box_scores(spark: SparkSession, root: str, result_set: str, location: s
     dates reaches the driver.
     """
     table = PLAYER_BOX_TABLE if result_set == "PlayerStats" else TEAM_BOX_TABLE
+    id_col = schemas.BOX_RESULT_SETS[result_set][1][1]
     path = _location(spark, root, table, location)
     schema = _box_schema(result_set)
     docs = tables.box_score_docs(spark, root)
@@ -165,7 +170,8 @@ def sync_box_scores(spark: SparkSession, root: str, result_set: str, location: s
     changed = [r.GAME_DATE for r in plan.where(F.col("action") != "skip").select("GAME_DATE").collect()]
     if changed:
         todo = spark.createDataFrame([(d,) for d in changed], "_GAME_DATE date")
-        sinks.replace_dates(records.join(todo, "_GAME_DATE", "left_semi").select(*schema.names), path, "_GAME_DATE")
+        rows = records.join(F.broadcast(todo), "_GAME_DATE", "left_semi").select(*schema.names)
+        sinks.replace_dates(rows, path, "_GAME_DATE", ["GAME_ID", id_col])
     out = sinks.read_partitioned_or_empty(spark, path, schema)
     return BoxScoreSync(out, missing, quarantined, plan, changed)
 

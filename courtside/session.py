@@ -32,6 +32,9 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # Day-partitioned tables have one folder per date; list them with a few
+    # tasks per core rather than one task per folder.
+    conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(2 * shuffle_partitions, 16))
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra_conf or {})
