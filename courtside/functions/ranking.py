@@ -5,6 +5,9 @@ larger value; NULL values rank after all others) without moving every row into
 one window partition: only the distinct values are ranked, and the ranks are
 joined back on a null-safe key. The number of distinct values is bounded by
 the value range, not by the number of rows.
+
+The input (typically one row per player or team) is checkpointed first, so
+the two branches read it back instead of recomputing its upstream twice.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import checkpoint_root
+
 
 def competition_rank(
     df: DataFrame,
@@ -22,6 +27,8 @@ def competition_rank(
     partition_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``rank_col``: 1 + number of rows (in the same partition) with a larger value."""
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     keys = [*partition_cols, value_col]
     freq = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rank_n"))
     w = (
