@@ -62,40 +62,80 @@ def opening_win_streaks(team_rows: DataFrame) -> DataFrame:
     ).orderBy(F.col("opening_win_streak").desc(), "season", "TEAM_ID", "TEAM_NAME")
 
 
+# A segment summarises consecutive games, combined left to right: games, whether all
+# were wins, the leading and trailing win runs (with the date the leading run ends
+# and the trailing run starts), and the earliest longest win run with its dates.
+
+
+def _combine(a: str, b: str) -> str:
+    """SQL expression merging segment ``a`` followed by segment ``b``."""
+    mid = f"({a}.suf + {b}.pre)"
+    mid_start = f"(CASE WHEN {a}.suf > 0 THEN {a}.suf_start ELSE {b}.first_date END)"
+    mid_end = f"(CASE WHEN {b}.pre > 0 THEN {b}.pre_end ELSE {a}.last_date END)"
+    pick_a = f"({a}.best >= {mid} AND {a}.best >= {b}.best)"
+    pick_mid = f"({mid} >= {b}.best)"
+    return f"""named_struct(
+        'n', {a}.n + {b}.n,
+        'allw', {a}.allw AND {b}.allw,
+        'pre', CASE WHEN {a}.allw THEN {a}.n + {b}.pre ELSE {a}.pre END,
+        'pre_end', CASE WHEN {a}.allw THEN (CASE WHEN {b}.pre > 0 THEN {b}.pre_end ELSE {a}.last_date END)
+                        ELSE {a}.pre_end END,
+        'suf', CASE WHEN {b}.allw THEN {b}.n + {a}.suf ELSE {b}.suf END,
+        'suf_start', CASE WHEN {b}.allw THEN (CASE WHEN {a}.suf > 0 THEN {a}.suf_start ELSE {b}.first_date END)
+                          ELSE {b}.suf_start END,
+        'best', CASE WHEN {pick_a} THEN {a}.best WHEN {pick_mid} THEN {mid} ELSE {b}.best END,
+        'best_start', CASE WHEN {pick_a} THEN {a}.best_start WHEN {pick_mid} THEN {mid_start} ELSE {b}.best_start END,
+        'best_end', CASE WHEN {pick_a} THEN {a}.best_end WHEN {pick_mid} THEN {mid_end} ELSE {b}.best_end END,
+        'first_date', coalesce({a}.first_date, {b}.first_date),
+        'last_date', coalesce({b}.last_date, {a}.last_date))"""
+
+
+_EMPTY = (
+    "named_struct('n', 0L, 'allw', true, 'pre', 0L, 'pre_end', CAST(NULL AS DATE), 'suf', 0L,"
+    " 'suf_start', CAST(NULL AS DATE), 'best', 0L, 'best_start', CAST(NULL AS DATE),"
+    " 'best_end', CAST(NULL AS DATE), 'first_date', CAST(NULL AS DATE), 'last_date', CAST(NULL AS DATE))"
+)
+
+
+def _game_segment(win: str, date: str) -> str:
+    return (
+        f"named_struct('n', 1L, 'allw', {win}, 'pre', CASE WHEN {win} THEN 1L ELSE 0L END, 'pre_end', "
+        f"CASE WHEN {win} THEN {date} END, 'suf', CASE WHEN {win} THEN 1L ELSE 0L END, 'suf_start', "
+        f"CASE WHEN {win} THEN {date} END, 'best', CASE WHEN {win} THEN 1L ELSE 0L END, 'best_start', "
+        f"CASE WHEN {win} THEN {date} END, 'best_end', CASE WHEN {win} THEN {date} END, "
+        f"'first_date', {date}, 'last_date', {date})"
+    )
+
+
 def longest_win_streaks(team_rows: DataFrame) -> DataFrame:
     """Longest run of consecutive regular-season wins per team-season, with its first and last date.
 
-    Gaps and islands: within a team-season ordered by date and game id, a run
-    of wins shares (row number - number of wins so far); runs are then
-    aggregated, and the earliest of the longest is kept.
+    Runs are summarised without a window over a whole team-season: each
+    team's games of one date are folded in game-id order into a segment
+    summary, and the day summaries (at most one per calendar day) are folded
+    in date order. Combining summaries is associative, so no task ever holds a
+    team-season's games row by row.
     """
     reg = _regular(team_rows).where(F.col("WL").isNotNull()).select(
-        "SEASON_ID", "TEAM_ID", "GAME_DATE", "GAME_ID", "WL"
+        "SEASON_ID", "TEAM_ID", "GAME_DATE", "GAME_ID", (F.col("WL") == "W").alias("_win")
     )
-    w = Window.partitionBy("SEASON_ID", "TEAM_ID").orderBy("GAME_DATE", "GAME_ID")
-    marked = reg.withColumn("_is_w", (F.col("WL") == "W").cast("int")).withColumn(
-        "_run", F.row_number().over(w) - F.sum("_is_w").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    days = reg.groupBy("SEASON_ID", "TEAM_ID", "GAME_DATE").agg(
+        F.sort_array(F.collect_list(F.struct("GAME_ID", "_win"))).alias("_games")
     )
-    runs = (
-        marked.where(F.col("_is_w") == 1)
-        .groupBy("SEASON_ID", "TEAM_ID", "_run")
-        .agg(
-            F.count(F.lit(1)).alias("_len"),
-            F.min(_order_key()).alias("_start"),
-            F.max(_order_key()).alias("_end"),
-        )
+    game = f"({_game_segment('g._win', 'GAME_DATE')})"
+    day_seg = F.expr(f"aggregate(_games, {_EMPTY}, (acc, g) -> {_combine('acc', game)})")
+    days = days.select("SEASON_ID", "TEAM_ID", "GAME_DATE", day_seg.alias("_seg"))
+    seasons = days.groupBy("SEASON_ID", "TEAM_ID").agg(
+        F.sort_array(F.collect_list(F.struct("GAME_DATE", "_seg"))).alias("_days")
     )
-    best = runs.withColumn(
-        "_pick", F.row_number().over(Window.partitionBy("SEASON_ID", "TEAM_ID").orderBy(F.col("_len").desc(), F.col("_start")))
-    ).where("_pick = 1").withColumnsRenamed({"SEASON_ID": "_b_season", "TEAM_ID": "_b_team"})
-    teams = reg.select("SEASON_ID", "TEAM_ID").distinct()
-    cond = teams["SEASON_ID"].eqNullSafe(best["_b_season"]) & teams["TEAM_ID"].eqNullSafe(best["_b_team"])
-    return teams.join(best, cond, "left").select(
+    season_seg = F.expr(f"aggregate(_days, {_EMPTY}, (acc, d) -> {_combine('acc', 'd._seg')})")
+    out = seasons.select("SEASON_ID", "TEAM_ID", season_seg.alias("_s"))
+    return out.select(
         "SEASON_ID",
         "TEAM_ID",
-        F.coalesce(F.col("_len"), F.lit(0)).cast("bigint").alias("longest_streak"),
-        F.col("_start").GAME_DATE.alias("streak_start"),
-        F.col("_end").GAME_DATE.alias("streak_end"),
+        F.col("_s.best").cast("bigint").alias("longest_streak"),
+        F.when(F.col("_s.best") > 0, F.col("_s.best_start")).alias("streak_start"),
+        F.when(F.col("_s.best") > 0, F.col("_s.best_end")).alias("streak_end"),
     )
 
 

@@ -85,3 +85,59 @@ def test_matches_reference_sql(spark, name, size):
     job, sql = CASES[name]
     root = data_root(size)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def _brute_longest(games):
+    """Longest win run per (season, team) by walking the ordered games."""
+    out = {}
+    by_key = {}
+    for season, team, date, gid, wl in games:
+        by_key.setdefault((season, team), []).append((date, gid, wl))
+    for key, rows in by_key.items():
+        best, start, end, cur, cur_start = 0, None, None, 0, None
+        for date, _, wl in sorted(rows):
+            if wl == "W":
+                cur_start = date if cur == 0 else cur_start
+                cur += 1
+                if cur > best:
+                    best, start, end = cur, cur_start, date
+            else:
+                cur = 0
+        out[key] = (best, start, end)
+    return out
+
+
+def test_longest_win_streaks_on_made_up_sequences(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    d = dt.date
+    # Made-up team rows: several games on one date, tied runs, a season without wins.
+    seq = [
+        ("22001", 1, d(2001, 11, 1), "0020100001", "W"),
+        ("22001", 1, d(2001, 11, 2), "0020100003", "W"),
+        ("22001", 1, d(2001, 11, 2), "0020100002", "L"),
+        ("22001", 1, d(2001, 11, 3), "0020100004", "W"),
+        ("22001", 1, d(2001, 11, 3), "0020100005", "W"),
+        ("22001", 1, d(2001, 11, 4), "0020100006", "L"),
+        ("22001", 1, d(2001, 11, 5), "0020100007", "W"),
+        ("22001", 1, d(2001, 11, 6), "0020100008", "W"),
+        ("22001", 1, d(2001, 11, 7), "0020100009", "W"),
+        ("22001", 2, d(2001, 11, 1), "0020100001", "L"),
+        ("22001", 2, d(2001, 11, 2), "0020100010", "L"),
+        ("22002", 1, d(2002, 11, 1), "0020200001", "W"),
+        ("22002", 1, d(2002, 11, 2), "0020200002", "W"),
+        ("22002", 1, d(2002, 11, 3), "0020200003", "L"),
+        ("22002", 1, d(2002, 11, 4), "0020200004", "W"),
+        ("22002", 1, d(2002, 11, 5), "0020200005", "W"),
+        ("22002", 1, d(2002, 11, 6), "0020200006", None),
+    ]
+    df = spark.createDataFrame(seq, "SEASON_ID string, TEAM_ID bigint, GAME_DATE date, GAME_ID string, WL string")
+    df = df.withColumn("_SEASON_TYPE", F.lit("Regular Season"))
+    got = {(r.SEASON_ID, r.TEAM_ID): (r.longest_streak, r.streak_start, r.streak_end) for r in tro.longest_win_streaks(df).collect()}
+    expected = _brute_longest([g for g in seq if g[4] is not None])
+    assert got == expected
+    assert got[("22001", 1)] == (3, d(2001, 11, 2), d(2001, 11, 3))
+    assert got[("22001", 2)] == (0, None, None)
+    assert got[("22002", 1)] == (2, d(2002, 11, 1), d(2002, 11, 2))
