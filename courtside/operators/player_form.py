@@ -44,19 +44,58 @@ def career_milestone_games(rows: DataFrame, threshold: int = 1000) -> DataFrame:
 
 
 def rolling_scoring_form(rows: DataFrame, games: int = 10) -> DataFrame:
-    """Every player game with the average points over it and the ``games - 1`` before it."""
-    w = (
-        Window.partitionBy("PLAYER_ID")
-        .orderBy("GAME_DATE", "GAME_ID")
-        .rowsBetween(-(games - 1), 0)
+    """Every player game with the average points over it and the ``games - 1`` before it.
+
+    Windows run per (player, calendar month), never over a whole career. Each
+    month is given a halo: the ``games - 1`` games the player played before
+    it. Those are always among the last ``games - 1`` games of earlier months,
+    so only each month's tail is numbered per player (bounded by the
+    calendar) and the halo is fetched with an equi-join on that numbering.
+    """
+    back = games - 1
+    base = rows.select(
+        "PLAYER_ID",
+        "GAME_ID",
+        "GAME_DATE",
+        "PTS",
+        (F.year("GAME_DATE") * 12 + F.month("GAME_DATE")).cast("bigint").alias("_month"),
+    )
+    month_w = Window.partitionBy("PLAYER_ID", "_month")
+    tails = base.withColumn(
+        "_from_end", F.row_number().over(month_w.orderBy(F.col("GAME_DATE").desc(), F.col("GAME_ID").desc()))
+    ).where(F.col("_from_end") <= back)
+    tails = tails.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("PLAYER_ID").orderBy("GAME_DATE", "GAME_ID"))
+    ).drop("_from_end")
+    per_month = tails.groupBy("PLAYER_ID", "_month").agg(F.count(F.lit(1)).alias("_tail_n"))
+    before = per_month.withColumn(
+        "_last_pos",
+        F.coalesce(
+            F.sum("_tail_n").over(
+                Window.partitionBy("PLAYER_ID").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    wanted = before.where(F.col("_last_pos") > 0).select(
+        F.col("PLAYER_ID").alias("_pid"),
+        F.col("_month").alias("_target"),
+        F.explode(F.sequence(F.greatest(F.col("_last_pos") - back + 1, F.lit(1)), F.col("_last_pos"))).alias("_pos"),
     )
-    return rows.select(
+    halo = tails.join(
+        wanted, tails["PLAYER_ID"].eqNullSafe(wanted["_pid"]) & (tails["_pos"] == wanted["_pos"]), "inner"
+    ).select("PLAYER_ID", "GAME_ID", "GAME_DATE", "PTS", F.col("_target").alias("_month"), F.lit(True).alias("_halo"))
+    both = base.withColumn("_halo", F.lit(False)).unionByName(halo)
+    w = month_w.orderBy("GAME_DATE", "GAME_ID").rowsBetween(-back, 0)
+    ranked = both.select(
         "PLAYER_ID",
         "GAME_ID",
         "GAME_DATE",
+        "_halo",
         F.count(F.lit(1)).over(w).cast("bigint").alias("window_games"),
         F.avg("PTS").over(w).cast("double").alias("avg_pts"),
     )
+    return ranked.where(~F.col("_halo")).drop("_halo")
 
 
 def teammate_triple_doubles(rows: DataFrame, pts: int = 20, players: int = 2) -> DataFrame:
