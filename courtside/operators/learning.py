@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.seasons import REGULAR_SEASON, season_id_year
 from courtside.operators.team_records import rated_games
+from courtside.session import checkpoint_root
 
 OUTCOME_FEATURES = ("home_pct", "away_pct", "pct_diff", "home_played", "away_played")
 
@@ -107,7 +108,10 @@ def game_outcome_model(team_rows: DataFrame, holdout_seasons: int = 3, seed: int
     Scores per held-out season: games, accuracy, log loss, Brier score and the
     accuracy of always picking the home team, for comparison.
     """
-    feats = outcome_features(team_rows)
+    # The fit iterates over the training rows; keep them cached so each
+    # iteration does not recompute the feature pipeline.
+    checkpoint_root(team_rows.sparkSession)
+    feats = outcome_features(team_rows).persist()
     last = feats.agg(F.max("start_year")).first()[0]
     cutoff = (last or 0) - holdout_seasons + 1
     train, test = feats.where(F.col("start_year") < cutoff), feats.where(F.col("start_year") >= cutoff)
@@ -118,7 +122,8 @@ def game_outcome_model(team_rows: DataFrame, holdout_seasons: int = 3, seed: int
         ]
     )
     model = pipeline.fit(train)
-    pred = model.transform(test).withColumn("p_home", vector_to_array("probability")[1])
+    pred = model.transform(test).withColumn("p_home", vector_to_array("probability")[1]).checkpoint(eager=True)
+    feats.unpersist()
     p = F.least(F.greatest(F.col("p_home"), F.lit(1e-15)), F.lit(1 - 1e-15))
     scores = pred.groupBy("SEASON_ID").agg(
         F.count(F.lit(1)).cast("bigint").alias("games"),
@@ -179,7 +184,10 @@ class Archetypes:
 
 def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int = 42) -> Archetypes:
     """Cluster player seasons by standardized per-36 rates and name each cluster by its strongest rate."""
-    style = season_style(rows, details)
+    # k-means makes one pass per iteration; the cached rows keep the
+    # aggregation from being recomputed each time.
+    checkpoint_root(rows.sparkSession)
+    style = season_style(rows, details).persist()
     cols = [f"{s.lower()}36" for s in ARCHETYPE_STATS]
     pipeline = Pipeline(
         stages=[
@@ -199,7 +207,8 @@ def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int
         "PLAYER_ID", "SEASON_ID", "name", "minutes", *cols, "dd2_rate",
         F.col("cluster").cast("bigint").alias("cluster"), label.alias("archetype"),
         vector_to_array("features").alias("scaled"),
-    )
+    ).checkpoint(eager=True)
+    style.unpersist()
     return Archetypes(model, out, centers)
 
 

@@ -7,11 +7,13 @@ multi-level grid:
 * Only the first k + 1 members (by id) of each distinct vector can be anyone's
   neighbour, since equal distances break ties by id; the others are dropped
   from the candidate side, so repeated vectors cannot blow up the search.
-* At level L the space is cut into cubes of side h; a point is compared with
-  the candidates in its own and the 26 surrounding cubes. Every candidate
-  within distance h lies there, so when the k-th distance found is at most h
-  the answer is exact. Points not yet settled go to the next level, with h
-  doubled; the last level covers the whole bounding box.
+* At a level with cube side h a point is compared with the candidates in its
+  own and the 26 surrounding cubes. Every candidate within distance h lies
+  there, so when the k-th distance found is at most h the answer is exact.
+  A first pass uses the finest side for every point. For a point not yet
+  settled, the k-th distance found bounds its true k-th distance, so a second
+  pass at the level whose side reaches that bound is exact (points with fewer
+  than k candidates use the top level, which covers the whole box).
 * The starting side is chosen so no cube holds more than ``max_cell``
   candidates, which bounds the comparisons per point in dense regions.
 """
@@ -80,59 +82,80 @@ def nearest_seasons(vectors: DataFrame, k: int = 5, max_cell: int = 256) -> Data
             break
         h /= 2.0
 
-    pending = points
-    found = []
-    while True:
-        last = h >= diameter
-        cand = reps.select("*", *[F.floor((F.col(f"o_{d}") - F.lit(lo[d])) / F.lit(h)).cast("bigint").alias(f"c_{d}") for d in DIMS])
-        probe = pending.select(
+    levels = max(0, math.ceil(math.log2(diameter / h))) if diameter > h else 0
+    sizes = [h * 2.0**level for level in range(levels + 1)]
+
+    def cells_at(size: float, prefix: str = "") -> list:
+        return [F.floor((F.col(f"{prefix}{d}") - F.lit(lo[d])) / F.lit(size)).cast("bigint") for d in DIMS]
+
+    def cand_at(level: int) -> DataFrame:
+        return reps.select(
+            "*", F.lit(level).alias("_level"), *[c.alias(f"c_{d}") for c, d in zip(cells_at(sizes[level], "o_"), DIMS)]
+        )
+
+    def search(probe_points: DataFrame, cand: DataFrame) -> DataFrame:
+        """Top-k candidates of each probe point among the 27 cubes around it at its level."""
+        probe = probe_points.select(
             "PLAYER_ID",
             "SEASON_ID",
+            "_level",
             *DIMS,
             F.explode(
                 F.array(
                     *[
-                        F.struct(
-                            *[
-                                (F.floor((F.col(d) - F.lit(lo[d])) / F.lit(h)).cast("bigint") + off).alias(f"c_{d}")
-                                for d, off in zip(DIMS, offset)
-                            ]
-                        )
+                        F.struct(*[(F.col("_cells")[i] + off).alias(f"c_{d}") for i, (d, off) in enumerate(zip(DIMS, offset))])
                         for offset in OFFSETS
                     ]
                 )
             ).alias("_cell"),
-        ).select("PLAYER_ID", "SEASON_ID", *DIMS, *[F.col(f"_cell.c_{d}").alias(f"c_{d}") for d in DIMS])
-        pairs = probe.join(cand, [f"c_{d}" for d in DIMS], "inner").where(
-            ~((F.col("PLAYER_ID").eqNullSafe(F.col("o_PLAYER_ID"))) & (F.col("SEASON_ID").eqNullSafe(F.col("o_SEASON_ID"))))
+        ).select("PLAYER_ID", "SEASON_ID", "_level", *DIMS, *[F.col(f"_cell.c_{d}").alias(f"c_{d}") for d in DIMS])
+        pairs = probe.join(cand, ["_level", *[f"c_{d}" for d in DIMS]], "inner").where(
+            ~(F.col("PLAYER_ID").eqNullSafe(F.col("o_PLAYER_ID")) & F.col("SEASON_ID").eqNullSafe(F.col("o_SEASON_ID")))
         )
         dist = F.sqrt(sum((F.col(d) - F.col(f"o_{d}")) ** 2 for d in DIMS))
         w = Window.partitionBy("PLAYER_ID", "SEASON_ID").orderBy("distance", "o_PLAYER_ID", "o_SEASON_ID")
         top = (
-            pairs.select("PLAYER_ID", "SEASON_ID", "o_PLAYER_ID", "o_SEASON_ID", dist.alias("distance"))
+            pairs.select("PLAYER_ID", "SEASON_ID", "_level", "o_PLAYER_ID", "o_SEASON_ID", dist.alias("distance"))
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
         )
         w_all = Window.partitionBy("PLAYER_ID", "SEASON_ID")
-        top = top.withColumn("_found", F.count(F.lit(1)).over(w_all)).withColumn("_kth", F.max("distance").over(w_all))
-        settled = F.lit(True) if last else ((F.col("_found") == k) & (F.col("_kth") <= F.lit(h)))
-        top = top.withColumn("_settled", settled).checkpoint()
-        found.append(top.where("_settled"))
-        if last:
-            break
-        done = top.where("_settled").select("PLAYER_ID", "SEASON_ID").distinct()
-        pending = pending.join(
-            done,
-            pending["PLAYER_ID"].eqNullSafe(done["PLAYER_ID"]) & pending["SEASON_ID"].eqNullSafe(done["SEASON_ID"]),
-            "left_anti",
-        ).checkpoint()
-        if pending.isEmpty():
-            break
-        h = min(h * 2.0, diameter)
+        return top.withColumn("_found", F.count(F.lit(1)).over(w_all)).withColumn("_kth", F.max("distance").over(w_all))
+
+    def with_cells(df: DataFrame, level_col: F.Column) -> DataFrame:
+        df = df.withColumn("_level", level_col)
+        size = F.element_at(F.array(*[F.lit(x) for x in sizes]), F.col("_level") + 1)
+        return df.withColumn(
+            "_cells", F.array(*[F.floor((F.col(d) - F.lit(lo[d])) / size).cast("bigint") for d in DIMS])
+        )
 
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
+    # Pass 1: every point at the finest level.
+    first = search(with_cells(points, F.lit(0)), cand_at(0)).withColumn(
+        "_settled", (F.col("_found") == k) & (F.col("_kth") <= F.lit(sizes[0])) | F.lit(levels == 0)
+    ).checkpoint()
+    settled = first.where("_settled")
+    # Pass 2: the k-th distance found so far bounds the true one, so the level whose
+    # cube side reaches it finds the exact answer; points with fewer than k
+    # candidates use the top level, which covers the whole box.
+    summary = first.groupBy("PLAYER_ID", "SEASON_ID").agg(
+        F.max("_settled").alias("_done"), F.max("_found").alias("_f"), F.max("_kth").alias("_d")
+    ).withColumnsRenamed({"PLAYER_ID": "_pid", "SEASON_ID": "_sid"})
+    rest = points.join(
+        summary, points["PLAYER_ID"].eqNullSafe(summary["_pid"]) & points["SEASON_ID"].eqNullSafe(summary["_sid"]), "left"
+    ).where(F.col("_done").isNull() | ~F.col("_done"))
+    need = F.when(
+        F.col("_f").isNull() | (F.col("_f") < k), F.lit(levels)
+    ).otherwise(
+        F.least(F.lit(levels), F.greatest(F.lit(0), F.ceil(F.log2(F.col("_d") / F.lit(sizes[0]))).cast("int")))
+    )
+    rest = with_cells(rest, need.cast("int")).drop("_pid", "_sid", "_done", "_f", "_d").checkpoint()
+    used = sorted(r[0] for r in rest.select("_level").distinct().collect())
+    out = settled
+    if used:
+        cand = cand_at(used[0])
+        for level in used[1:]:
+            cand = cand.unionByName(cand_at(level))
+        out = settled.unionByName(search(rest, cand).withColumn("_settled", F.lit(True)))
     return out.select(
         "PLAYER_ID",
         "SEASON_ID",

@@ -87,10 +87,11 @@ def model_catalog(spark: SparkSession) -> list[Model]:
 def publish(spark: SparkSession, root: str, location: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Build and publish every model; returns (manifest, data-test results of the seed models)."""
     base = location or f"{tables_root(spark, root)}/models"
-    built: dict[str, DataFrame] = {
-        "player_rows": current_player_rows(tables.player_game_logs(spark, root)),
-        "team_rows": current_team_rows(tables.team_game_logs(spark, root)),
-    }
+    # Current rows feed every model; they are cached while the tables are
+    # written and released at the end (views recompute from the logs).
+    player_rows = current_player_rows(tables.player_game_logs(spark, root)).persist()
+    team_rows = current_team_rows(tables.team_game_logs(spark, root)).persist()
+    built: dict[str, DataFrame] = {"player_rows": player_rows, "team_rows": team_rows}
     manifest = []
     for order, model in enumerate(model_catalog(spark), start=1):
         missing = [d for d in model.depends_on if d not in built]
@@ -111,6 +112,8 @@ def publish(spark: SparkSession, root: str, location: str | None = None) -> tupl
         df = built[name]
         checks.append((name, "unique", quality.duplicate_keys(df, ["id"]).count()))
         checks.append((name, "not_null", df.where(F.col("id").isNull()).count()))
+    player_rows.unpersist()
+    team_rows.unpersist()
     manifest_df = spark.createDataFrame(
         manifest, "build_order int, model string, kind string, depends_on string, location string"
     )
