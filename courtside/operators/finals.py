@@ -20,27 +20,45 @@ from courtside.functions.ranking import top_n
 from courtside.functions.seasons import PLAYOFFS, season_id_label
 from courtside.operators.podium import podium, podium_sql
 from courtside.schemas import PLAYER_GAMES, TEAM_GAMES, column_names
+from courtside.session import checkpoint_root
 
 FINALS_PODIUM_STATS = ("PTS", "AST", "REB", "BLK", "STL", "FGM", "FG3M", "FTM")
 
 
+def _date_summary(team_rows: DataFrame) -> DataFrame:
+    """One row per (date, season id, playoff flag) with the largest W and L abbreviations.
+
+    Both the final dates and the matchups derive from this summary, so the
+    team rows are read once; its size is bounded by the calendar.
+    """
+    return team_rows.groupBy(
+        "GAME_DATE", "SEASON_ID", (F.col("_SEASON_TYPE") == PLAYOFFS).alias("_playoffs")
+    ).agg(
+        F.max(F.when(F.col("WL") == "W", F.col("TEAM_ABBREVIATION"))).alias("_w"),
+        F.max(F.when(F.col("WL") == "L", F.col("TEAM_ABBREVIATION"))).alias("_l"),
+    )
+
+
+def _final_dates_of(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("_playoffs")).groupBy("SEASON_ID").agg(F.max("GAME_DATE").alias("final_game_date"))
+
+
 def final_dates(team_rows: DataFrame) -> DataFrame:
     """Last playoff game date per season -> SEASON_ID, final_game_date."""
-    return (
-        team_rows.where(F.col("_SEASON_TYPE") == PLAYOFFS)
-        .groupBy("SEASON_ID")
-        .agg(F.max("GAME_DATE").alias("final_game_date"))
-        .orderBy("SEASON_ID")
-    )
+    return _final_dates_of(_date_summary(team_rows)).orderBy("SEASON_ID")
 
 
 def _final_matchups_by_date(team_rows: DataFrame) -> DataFrame:
-    dates = final_dates(team_rows).select(F.col("final_game_date").alias("GAME_DATE")).distinct()
-    on_dates = team_rows.join(F.broadcast(dates), "GAME_DATE", "left_semi")
+    # The summary (one row per date and season) feeds two branches; checkpointing
+    # it makes the team rows be read and deduplicated once.
+    checkpoint_root(team_rows.sparkSession)
+    summary = _date_summary(team_rows).checkpoint(eager=True)
+    dates = _final_dates_of(summary).select(F.col("final_game_date").alias("GAME_DATE")).distinct()
+    on_dates = summary.join(F.broadcast(dates), "GAME_DATE", "left_semi")
     return on_dates.groupBy("GAME_DATE").agg(
         F.max("SEASON_ID").alias("season_id"),
-        F.coalesce(F.max(F.when(F.col("WL") == "W", F.col("TEAM_ABBREVIATION"))), F.lit("")).alias("winner"),
-        F.coalesce(F.max(F.when(F.col("WL") == "L", F.col("TEAM_ABBREVIATION"))), F.lit("")).alias("loser"),
+        F.coalesce(F.max("_w"), F.lit("")).alias("winner"),
+        F.coalesce(F.max("_l"), F.lit("")).alias("loser"),
     )
 
 
