@@ -211,3 +211,54 @@ DAILY_TEAM_LOG_LOAD_SQL = (
 )
 
 LOAD_PLAYER_DIRECTORY_SQL = "SELECT * FROM player_directory"
+
+
+PLAYER_DETAILS_TABLE = "player_game_details"
+
+
+@dataclass
+class DetailRepair:
+    table: DataFrame
+    plan: DataFrame
+    reloaded_dates: list
+    held_back_dates: list
+
+
+def repair_player_details(spark: SparkSession, root: str, location: str | None = None) -> DetailRepair:
+    """Load staged detail logs and reload only the dates whose counts disagree.
+
+    Per game date: nothing to do when the loaded rows equal the current
+    game-log rows, or equal the staged rows; otherwise the date is reloaded
+    from the staged rows. A date that would be reloaded with no staged rows at
+    all is held back and reported instead of being emptied.
+    """
+    path = _location(spark, root, PLAYER_DETAILS_TABLE, location)
+    details = tables.player_detail_logs(spark, root)
+    staged_rows = (
+        details.dropDuplicates(["GAME_ID", "PLAYER_ID"])
+        .withColumn("_SEASON_TYPE", F.col("season_type"))
+        .withColumn("_GAME_DATE", F.to_date(F.substring_index("GAME_DATE", "T", 1)))
+        .drop("season", "season_type")
+    )
+    staged_rows = staged_rows.withColumn("era", F.when(F.year("_GAME_DATE") < 2000, "B2000").otherwise("A2000"))
+    schema = staged_rows.schema
+    expected = quality.rows_per_date(current_player_rows(tables.player_game_logs(spark, root))).withColumnRenamed(
+        "rows", "expected"
+    )
+    staged = staged_rows.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(F.count(F.lit(1)).alias("staged"))
+    existing = sinks.read_partitioned_or_empty(spark, path, schema)
+    loaded = existing.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(F.count(F.lit(1)).alias("loaded"))
+    plan = bx.detail_repair_plan(expected, staged, loaded)
+    todo = plan.where(F.col("action") == "reload").select("GAME_DATE", "staged").collect()
+    reload = [r.GAME_DATE for r in todo if r.staged > 0]
+    held = [r.GAME_DATE for r in todo if r.staged == 0]
+    if reload:
+        dates = spark.createDataFrame([(d,) for d in reload], "_GAME_DATE date")
+        rows = staged_rows.join(F.broadcast(dates), "_GAME_DATE", "left_semi").select(*schema.names)
+        sinks.replace_dates(rows, path, "_GAME_DATE", ["GAME_ID", "PLAYER_ID"])
+    return DetailRepair(sinks.read_partitioned_or_empty(spark, path, schema), plan, reload, held)
+
+
+def repair_player_details_table(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the detail-log table from the staged detail logs; returns the table."""
+    return repair_player_details(spark, root).table

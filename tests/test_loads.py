@@ -136,3 +136,23 @@ def test_box_score_sync_replaces_a_damaged_date(spark):
     assert second.written_dates == [day]
     assert_same(second.table, duck(root), bxo.SYNC_PLAYER_BOX_SCORES_SQL)
     assert isinstance(day, dt.date)
+
+
+def test_detail_repair_loads_once_and_repairs_a_damaged_date(spark):
+    root = data_root("sf0.01")
+    location = os.path.join(_fresh("details"), "player_game_details")
+    first = loads.repair_player_details(spark, root, location)
+    assert first.reloaded_dates
+    expected_rows = spark.read.parquet(f"{root}/player_detail_logs.parquet").dropDuplicates(["GAME_ID", "PLAYER_ID"]).count()
+    assert first.table.count() == expected_rows
+    second = loads.repair_player_details(spark, root, location)
+    assert second.reloaded_dates == []
+    day = first.reloaded_dates[0]
+    # Damage one date: keep only one of its rows.
+    keep = spark.createDataFrame(
+        first.table.where(F.col("_GAME_DATE") == F.lit(day)).limit(1).collect(), first.table.schema
+    )
+    sinks.replace_dates(keep, location, "_GAME_DATE")
+    third = loads.repair_player_details(spark, root, location)
+    assert third.reloaded_dates == [day]
+    assert third.table.count() == expected_rows
