@@ -39,7 +39,7 @@ def current_team_rows(team_logs: DataFrame) -> DataFrame:
     return latest_per_key(team_logs, TEAM_KEY)
 
 
-# DuckDB SQL of the current rows, used by reference queries over the landed tables.
+# DuckDB SQL of the current rows, used by the expected-result SQL over the landed tables.
 CURRENT_PLAYER_ROWS_SQL = (
     "SELECT * FROM player_game_logs "
     "QUALIFY row_number() OVER (PARTITION BY GAME_ID, PLAYER_ID ORDER BY _FETCHED_AT DESC) = 1"

@@ -140,7 +140,7 @@ def detail_counts(details: DataFrame) -> DataFrame:
     return keys.groupBy("GAME_DATE").agg(F.count(F.lit(1)).alias("staged"))
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected results as DuckDB SQL over the landed tables.
 
 _LATEST_DOCS_SQL = (
     "SELECT * FROM box_score_docs QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) = 1"

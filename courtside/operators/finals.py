@@ -215,7 +215,7 @@ def finals_threes(finals_rows: DataFrame, team: str = "BOS") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables, written as the left joins they describe.
+# Expected results as DuckDB SQL over the landed tables, written as plain left joins.
 
 _FINALS_CTE = f"""
 cur_t AS ({CURRENT_TEAM_ROWS_SQL}),

@@ -112,7 +112,7 @@ def directory_ids_by_final_year(directory: DataFrame, to_year: str | None = None
     return ids.orderBy(F.col("TO_YEAR").desc())
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected results as DuckDB SQL over the landed tables.
 
 _LABEL = (
     "CAST({y} AS VARCHAR) || '-' || lpad(CAST(({y} + 1) % 100 AS VARCHAR), 2, '0')"

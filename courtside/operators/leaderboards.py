@@ -137,7 +137,7 @@ def player_season_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected results as DuckDB SQL over the landed tables.
 
 
 def career_totals_sql(stat: str) -> str:

@@ -212,7 +212,7 @@ def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int
     return Archetypes(model, out, centers)
 
 
-# Reference SQL (DuckDB) of the records entering each game day, for tests.
+# Expected results as DuckDB SQL: the records entering each game day.
 RECORDS_ENTERING_DAY_SQL = """
 WITH cur AS (SELECT * FROM team_game_logs
              QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY _FETCHED_AT DESC) = 1),

@@ -165,7 +165,7 @@ def period_podium(rows: DataFrame, start: str = "2021-01-20", end: str = "2025-0
     return pod.select(*[F.col(c).alias(renames.get(c, c)) for c in pod.columns])
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected results as DuckDB SQL over the landed tables.
 
 CAREER_MILESTONE_GAMES_SQL = f"""
 WITH cur AS ({CURRENT_PLAYER_ROWS_SQL}),

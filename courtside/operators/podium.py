@@ -63,7 +63,7 @@ def podium(
 
 
 def podium_sql(source: str, group: str, stats: Sequence[str], name_of, value_of, missing_name: str, missing_value: str, k: int = 3) -> str:
-    """DuckDB SQL of ``podium`` over a relation ``source`` (reference queries).
+    """DuckDB SQL of ``podium`` over a relation ``source`` (expected-result queries).
 
     ``name_of(stat, place)`` and ``value_of(stat, place)`` give the column names.
     """

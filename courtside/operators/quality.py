@@ -140,7 +140,7 @@ def box_score_completeness(team_logs: DataFrame, docs: DataFrame, since: str = B
     )
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected results as DuckDB SQL over the landed tables.
 
 PLAYER_ROWS_PER_DATE_SQL = f"""
 WITH cur AS ({CURRENT_PLAYER_ROWS_SQL})

@@ -166,7 +166,7 @@ def nearest_seasons(vectors: DataFrame, k: int = 5, max_cell: int = 256) -> Data
     )
 
 
-# Brute-force reference (DuckDB), for tests on small inputs only.
+# Brute-force expected result as DuckDB SQL, for tests on small inputs only.
 SIMILAR_PLAYER_SEASONS_SQL = f"""
 WITH cur AS ({CURRENT_PLAYER_ROWS_SQL}),
 v AS (SELECT PLAYER_ID, SEASON_ID, avg(coalesce(PTS, 0)) AS ppg, avg(coalesce(REB, 0)) AS rpg,

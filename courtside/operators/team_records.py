@@ -188,7 +188,7 @@ def head_to_head_records(team_rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# Expected results as DuckDB SQL over the landed tables.
 
 SEASON_STANDINGS_SQL = f"""
 WITH cur AS ({CURRENT_TEAM_ROWS_SQL}),

@@ -186,7 +186,7 @@ def sync_team_box_scores(spark: SparkSession, root: str) -> DataFrame:
     return sync_box_scores(spark, root, "TeamStats").table
 
 
-# Reference SQL (DuckDB) of the loaded game-log tables.
+# Expected results as DuckDB SQL: the loaded game-log tables.
 
 _LOG_ERA_SQL = "CASE WHEN TRY_CAST(substr(SEASON_ID, 2) AS BIGINT) < 2000 THEN 'B2000' ELSE 'A2000' END AS era"
 

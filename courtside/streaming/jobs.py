@@ -220,7 +220,7 @@ def stream_triple_double_alerts(spark: SparkSession, root: str) -> DataFrame:
     return triple_double_alerts(spark, root)
 
 
-# Reference SQL (DuckDB) of the final results over the whole landed tables.
+# Expected results as DuckDB SQL: the final results over the whole landed tables.
 
 _DELAY_SQL = "(epoch(_FETCHED_AT) - epoch(CAST(GAME_DATE AS TIMESTAMP)))"
 

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the regular and the odd tables."""
+"""Each query against its expected-result DuckDB SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ CASES = {
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, size):
+def test_matches_expected_sql(spark, name, size):
     job, sql = CASES[name]
     root = data_root(size)
     assert_same(job(spark, root), duck(root), sql)

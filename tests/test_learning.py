@@ -14,7 +14,7 @@ from tests.conftest import data_root, duck
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-def test_records_entering_day_match_reference(spark, size):
+def test_records_entering_day_match_expected(spark, size):
     root = data_root(size)
     rows = current_team_rows(tables.team_game_logs(spark, root))
     assert_same(learning.records_entering_day(rows), duck(root), learning.RECORDS_ENTERING_DAY_SQL)

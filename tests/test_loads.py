@@ -33,7 +33,7 @@ def _partition_digests(path: str) -> dict[str, str]:
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-def test_player_backfill_matches_reference_and_is_idempotent(spark, size):
+def test_player_backfill_matches_expected_and_is_idempotent(spark, size):
     root = data_root(size)
     location = os.path.join(_fresh("backfill"), "player_games")
     first = loads.backfill_player_game_logs(spark, root, location)
@@ -46,7 +46,7 @@ def test_player_backfill_matches_reference_and_is_idempotent(spark, size):
     assert all(len(i) == 10 and i.startswith("00") for i in ids)
 
 
-def test_team_backfill_matches_reference(spark):
+def test_team_backfill_matches_expected(spark):
     root = data_root("sf0.01")
     location = os.path.join(_fresh("backfill"), "team_games")
     assert_same(loads.backfill_team_game_logs(spark, root, location), duck(root), loads.BACKFILL_TEAM_GAME_LOGS_SQL)

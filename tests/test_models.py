@@ -11,6 +11,7 @@ from courtside.functions.latest import current_team_rows
 from courtside.operators import distributions as dist
 from courtside.operators import ratings
 from courtside.operators import similarity as sim
+from courtside.operators import team_records
 from courtside.plans import ratings as rating_jobs
 from courtside.plans import statistics
 from courtside.sources import tables
@@ -34,7 +35,7 @@ def _sequential_elo(games):
 def test_elo_matches_sequential_fold_in_any_chunking(spark, size):
     root = data_root(size)
     games = duck(root).execute(
-        f"SELECT GAME_DATE, GAME_ID, winner_id, loser_id FROM ({ratings.RATED_GAMES_REFERENCE_SQL})"
+        f"SELECT GAME_DATE, GAME_ID, winner_id, loser_id FROM ({team_records.RATED_GAMES_SQL})"
     ).fetchall()
     expected = _sequential_elo(games)
     rows = current_team_rows(tables.team_game_logs(spark, root))
@@ -50,7 +51,7 @@ def test_simple_rating_system_solves_its_equations(spark, size):
     root = data_root(size)
     games = duck(root).execute(
         "SELECT SEASON_ID, winner_id, loser_id, winner_margin, loser_margin "
-        f"FROM ({ratings.RATED_GAMES_REFERENCE_SQL}) WHERE _SEASON_TYPE = 'Regular Season'"
+        f"FROM ({team_records.RATED_GAMES_SQL}) WHERE _SEASON_TYPE = 'Regular Season'"
     ).fetchall()
     terms = defaultdict(list)
     met = defaultdict(set)

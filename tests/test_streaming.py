@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against reference SQL, across batch splits and a restart."""
+"""Streaming jobs: final results against expected-result SQL, across batch splits and a restart."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def _release(root: str, name: str, staging: str, files: list[str]) -> None:
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_matches_reference_after_restart(spark, name, size):
+def test_stream_matches_expected_after_restart(spark, name, size):
     job, sql, tables_used = STREAMS[name]
     source = data_root(size)
     root, staged = _split_landing(spark, source, tables_used, parts=4)
