@@ -158,3 +158,19 @@ def read_partitioned_or_empty(spark: SparkSession, path: str, schema: T.StructTy
         return read_partitioned(spark, path, schema)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def delete_dates(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, dates: Sequence[dt.date]) -> None:
+    """Remove every row of the named dates from a day-partitioned table; other dates stay as they are."""
+    empty = spark.createDataFrame([], schema)
+    for day in dates:
+        replace_date(spark, empty, path, partition_col, day)
+
+
+def read_shards(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read tables split into shards (for example by era) as one table with a fixed schema."""
+    parts = [read_partitioned(spark, p, schema) for p in paths]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

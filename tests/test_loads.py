@@ -156,3 +156,20 @@ def test_detail_repair_loads_once_and_repairs_a_damaged_date(spark):
     third = loads.repair_player_details(spark, root, location)
     assert third.reloaded_dates == [day]
     assert third.table.count() == expected_rows
+
+
+def test_delete_dates_and_read_era_shards(spark):
+    root = data_root("sf0.01")
+    base = _fresh("shards")
+    table = loads.backfill_team_game_logs(spark, root, os.path.join(base, "all"))
+    schema = table.schema
+    rows = spark.createDataFrame(table.collect(), schema)
+    for era in ("B2000", "A2000"):
+        sinks.replace_table(rows.where(F.col("era") == era), os.path.join(base, era), "GAME_DATE")
+    both = sinks.read_shards(spark, [os.path.join(base, "B2000"), os.path.join(base, "A2000")], schema)
+    assert spark_rows(both) == spark_rows(rows)
+    days = sorted({r.GAME_DATE for r in rows.where(F.col("era") == "A2000").select("GAME_DATE").limit(2).collect()})
+    sinks.delete_dates(spark, os.path.join(base, "A2000"), schema, "GAME_DATE", days)
+    left = sinks.read_partitioned(spark, os.path.join(base, "A2000"), schema)
+    assert left.where(F.col("GAME_DATE").isin(days)).count() == 0
+    assert left.count() == rows.where((F.col("era") == "A2000") & ~F.col("GAME_DATE").isin(days)).count()
