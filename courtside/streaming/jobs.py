@@ -27,8 +27,15 @@ DAY_SECONDS = 86400
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{digest}/{name}", f"{tables_root(spark, root)}/streams/{name}"
+    """(checkpoint folder, output table) of one streaming job.
+
+    The checkpoint is keyed by the landing root and by the output table's
+    location, so progress is only ever resumed against the table it was
+    written into.
+    """
+    target = f"{tables_root(spark, root)}/streams/{name}"
+    digest = hashlib.sha1(f"{os.path.abspath(root)}|{target}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/streams/{digest}/{name}", target
 
 
 def _schema_of(spark: SparkSession, root: str, name: str) -> T.StructType:
