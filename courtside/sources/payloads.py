@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.latest import latest_per_key
-from courtside.schemas import BOX_DOC_KEYS, BOX_RESULT_SETS
+from courtside.schemas import BOX_RESULT_SETS
 
 NUMERIC_JSON = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -130,13 +130,3 @@ def invalid_documents(docs: DataFrame, result_set: str) -> DataFrame:
         "game_id", "fetched_at"
     ).distinct()
 
-
-__all__ = [
-    "BOX_DOC_KEYS",
-    "invalid_documents",
-    "is_json",
-    "latest_documents",
-    "record_counts",
-    "records",
-    "violations",
-]

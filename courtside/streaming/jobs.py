@@ -21,7 +21,7 @@ from courtside.session import checkpoint_root, tables_root
 from courtside.sources import tables
 from courtside.sources.sinks import read_partitioned_or_empty
 from courtside.streaming.sources import stream_table
-from courtside.streaming.upsert import BUCKET, KeyedUpsertSink
+from courtside.streaming.upsert import KeyedUpsertSink
 
 DAY_SECONDS = 86400
 
@@ -266,7 +266,6 @@ QUALIFY row_number() OVER (PARTITION BY GAME_ID, PLAYER_ID ORDER BY _FETCHED_AT,
 """
 
 __all__ = [
-    "BUCKET",
     "stream_box_score_latest",
     "stream_daily_scoring",
     "stream_late_record_report",
