@@ -250,3 +250,42 @@ SELECT least(winner_id, loser_id) AS team_a, greatest(winner_id, loser_id) AS te
        CAST(count(CASE WHEN winner_id = greatest(winner_id, loser_id) THEN 1 END) AS BIGINT) AS b_wins
 FROM g GROUP BY 1, 2, 3
 """
+
+
+def playoff_series_results(team_rows: DataFrame) -> DataFrame:
+    """Every playoff series: the two teams of a season that met, games played, wins and the series winner.
+
+    A series is all rated playoff games of one season between one pair of
+    teams (team_a < team_b); the winner is the team with more wins, NULL on a tie.
+    """
+    games = rated_games(team_rows).where(F.col("_SEASON_TYPE") == "Playoffs")
+    a = F.least("winner_id", "loser_id")
+    b = F.greatest("winner_id", "loser_id")
+    per = games.select("SEASON_ID", a.alias("team_a"), b.alias("team_b"), "winner_id", "GAME_DATE").groupBy(
+        "SEASON_ID", "team_a", "team_b"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("games"),
+        F.count_if(F.col("winner_id") == F.col("team_a")).cast("bigint").alias("a_wins"),
+        F.count_if(F.col("winner_id") == F.col("team_b")).cast("bigint").alias("b_wins"),
+        F.min("GAME_DATE").alias("first_game"),
+        F.max("GAME_DATE").alias("last_game"),
+    )
+    winner = F.when(F.col("a_wins") > F.col("b_wins"), F.col("team_a")).when(
+        F.col("b_wins") > F.col("a_wins"), F.col("team_b")
+    )
+    return per.withColumn("series_winner", winner)
+
+
+PLAYOFF_SERIES_RESULTS_SQL = f"""
+WITH g AS ({RATED_GAMES_SQL})
+SELECT SEASON_ID, team_a, team_b, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(CASE WHEN winner_id = team_a THEN 1 END) AS BIGINT) AS a_wins,
+       CAST(count(CASE WHEN winner_id = team_b THEN 1 END) AS BIGINT) AS b_wins,
+       min(GAME_DATE) AS first_game, max(GAME_DATE) AS last_game,
+       CASE WHEN count(CASE WHEN winner_id = team_a THEN 1 END) > count(CASE WHEN winner_id = team_b THEN 1 END) THEN team_a
+            WHEN count(CASE WHEN winner_id = team_b THEN 1 END) > count(CASE WHEN winner_id = team_a THEN 1 END) THEN team_b
+       END AS series_winner
+FROM (SELECT *, least(winner_id, loser_id) AS team_a, greatest(winner_id, loser_id) AS team_b FROM g
+      WHERE _SEASON_TYPE = 'Playoffs')
+GROUP BY SEASON_ID, team_a, team_b
+"""

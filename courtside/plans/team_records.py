@@ -31,3 +31,8 @@ def longest_win_streaks(spark: SparkSession, root: str) -> DataFrame:
 def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
     """All-time head-to-head records by season type."""
     return tr.head_to_head_records(_teams(spark, root))
+
+
+def playoff_series_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every playoff series with games, wins and the series winner."""
+    return tr.playoff_series_results(_teams(spark, root))

@@ -45,6 +45,7 @@ CASES = {
     "opening_win_streaks": (team_records.opening_win_streaks, tro.OPENING_WIN_STREAKS_SQL),
     "longest_win_streaks": (team_records.longest_win_streaks, tro.LONGEST_WIN_STREAKS_SQL),
     "head_to_head_records": (team_records.head_to_head_records, tro.HEAD_TO_HEAD_RECORDS_SQL),
+    "playoff_series_results": (team_records.playoff_series_results, tro.PLAYOFF_SERIES_RESULTS_SQL),
     "career_milestone_games": (player_form.career_milestone_games, pfo.CAREER_MILESTONE_GAMES_SQL),
     "rolling_scoring_form": (player_form.rolling_scoring_form, pfo.ROLLING_SCORING_FORM_SQL),
     "teammate_triple_doubles": (player_form.teammate_triple_doubles, pfo.TEAMMATE_TRIPLE_DOUBLES_SQL),
