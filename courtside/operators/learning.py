@@ -177,18 +177,32 @@ def season_style(rows: DataFrame, details: DataFrame, min_minutes: int = 100) ->
 
 @dataclass
 class Archetypes:
-    model: PipelineModel
+    model: PipelineModel | None
     assignments: DataFrame
     centers: list
 
 
 def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int = 42) -> Archetypes:
-    """Cluster player seasons by standardized per-36 rates and name each cluster by its strongest rate."""
+    """Cluster player seasons by standardized per-36 rates and name each cluster by its strongest rate.
+
+    With fewer qualifying seasons than ``k`` there are as many clusters as
+    seasons; with none the result is empty.
+    """
     # k-means makes one pass per iteration; the cached rows keep the
     # aggregation from being recomputed each time.
     checkpoint_root(rows.sparkSession)
     style = season_style(rows, details).persist()
     cols = [f"{s.lower()}36" for s in ARCHETYPE_STATS]
+    seasons = style.count()
+    if seasons == 0:
+        empty = style.select(
+            "PLAYER_ID", "SEASON_ID", "name", "minutes", *cols, "dd2_rate",
+            F.lit(None).cast("bigint").alias("cluster"), F.lit(None).cast("string").alias("archetype"),
+            F.lit(None).cast("array<double>").alias("scaled"),
+        )
+        style.unpersist()
+        return Archetypes(None, empty, [])
+    k = min(k, seasons)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="_raw"),

@@ -128,10 +128,17 @@ def _catalog_table(spark: SparkSession, path: str, schema: T.StructType, partiti
             f"CREATE TABLE {name} ({data_cols}, `{partition_col}` {part_type}) USING parquet "
             f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
         )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    if _exists(spark, path):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def replace_date(spark: SparkSession, df: DataFrame, path: str, partition_col: str, day: dt.date) -> None:
     """Replace one date of a day-partitioned table with the rows of ``df`` (possibly none)."""
     name = _catalog_table(spark, path, df.schema, partition_col)

@@ -173,3 +173,11 @@ def test_delete_dates_and_read_era_shards(spark):
     left = sinks.read_partitioned(spark, os.path.join(base, "A2000"), schema)
     assert left.where(F.col("GAME_DATE").isin(days)).count() == 0
     assert left.count() == rows.where((F.col("era") == "A2000") & ~F.col("GAME_DATE").isin(days)).count()
+
+
+def test_daily_load_creates_a_missing_table(spark):
+    root = data_root("sf0.001")
+    location = os.path.join(_fresh("daily-new"), "player_games")
+    rows = loads.daily_player_log_load(spark, root, None, location)
+    assert_same(rows, duck(root), loads.DAILY_PLAYER_LOG_LOAD_SQL)
+    assert rows.count() > 0
