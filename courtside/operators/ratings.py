@@ -13,8 +13,11 @@ team, opponent), so each season's solve sees at most teams x teams rows.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from pyspark.sql import types as T
 from courtside.functions.seasons import REGULAR_SEASON
 from courtside.operators.team_records import rated_games
 
+# The per-season solver and the Elo fold run in Python workers; ship this
+# module's functions by value so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELO_START = 1500.0
 ELO_K = 20.0
 ELO_SCALE = 400.0
