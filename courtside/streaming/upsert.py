@@ -55,6 +55,9 @@ class KeyedUpsertSink:
             return
         existing = self.read(spark)
         rows = incoming
+        if existing is not None and existing.where(F.col(BUCKET) >= self.buckets).limit(1).count():
+            # Rows bucketed by a larger count would leave a key in two buckets.
+            raise ValueError(f"{self.path} was written with more than {self.buckets} buckets")
         if existing is not None:
             stored = existing.where(F.col(BUCKET).isin(touched)).withColumn("_incoming", F.lit(0))
             rows = stored.unionByName(incoming, allowMissingColumns=True)

@@ -66,3 +66,18 @@ def test_stream_matches_expected_after_restart(spark, name, size):
     assert_same(result, duck(root), sql)
     # Running again with no new input changes nothing.
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_upsert_sink_keeps_one_row_per_key_and_refuses_a_smaller_bucket_count(spark):
+    from courtside.streaming.upsert import KeyedUpsertSink
+
+    path = os.path.join(tempfile.mkdtemp(prefix="courtside-sink-"), "target")
+    # Made-up keyed rows: the later fetch of key 1 must win, an older one must not.
+    first = spark.createDataFrame([(1, 10, 5), (2, 20, 5)], "k bigint, v bigint, ts bigint")
+    KeyedUpsertSink(path, ["k"], "ts", buckets=16)(first, 0)
+    newer = spark.createDataFrame([(1, 11, 6), (2, 19, 4)], "k bigint, v bigint, ts bigint")
+    KeyedUpsertSink(path, ["k"], "ts", buckets=16)(newer, 1)
+    got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 11), (2, 20)]
+    with pytest.raises(ValueError):
+        KeyedUpsertSink(path, ["k"], "ts", buckets=2)(newer, 2)
