@@ -31,14 +31,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices whose texts together hold at most ``PIECE_BYTES`` (or one longer text)."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices whose texts together hold at most ``limit`` bytes (or one longer text)."""
     for batch in batches:
         texts = batch.column(column)
         sizes = np.cumsum([0, *(np.diff(_offsets(texts)))]) if len(texts) else np.zeros(1, int)
         start = 0
         while start < len(texts):
-            end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + PIECE_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
 
@@ -48,15 +48,19 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def split(texts: pa.Array) -> Words:
-    """Find the words of every text; a null text has none."""
+def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins (and the last ends); a null text is empty."""
     if texts.null_count:
         texts = texts.fill_null("")
     if not len(texts):
-        return Words(np.zeros(0, np.uint8), *(np.zeros(0, np.int64),) * 2, *(np.zeros(1, np.int64),) * 2)
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = _offsets(texts)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def split(texts: pa.Array) -> Words:
+    """Find the words of every text; a null text has none."""
+    data, offsets = flat(texts)
     solid = ~_SPACE[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
@@ -96,16 +100,21 @@ def powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of every word's bytes."""
-    out = np.empty(len(words.first), np.uint64)
+    return span_hashes(words.data, words.first, words.last)
+
+
+def span_hashes(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; spans ascend and don't overlap."""
+    out = np.empty(len(firsts), np.uint64)
     start = 0
     while start < len(out):
-        begin = words.first[start]
-        end = max(start + 1, int(np.searchsorted(words.last, begin + PIECE_BYTES, "right")))
-        span = words.data[begin : words.last[end - 1]]
+        begin = firsts[start]
+        end = max(start + 1, int(np.searchsorted(lasts, begin + PIECE_BYTES // 4, "right")))
+        span = data[begin : lasts[end - 1]]
         up, down = powers(WORD_BASE, len(span) + 1)
         sums = np.zeros(len(span) + 1, np.uint64)
         np.cumsum((span.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-        first, last = words.first[start:end] - begin, words.last[start:end] - begin
+        first, last = firsts[start:end] - begin, lasts[start:end] - begin
         out[start:end] = (sums[last] - sums[first]) * down[first]
         start = end
     return mixed(out)
