@@ -136,3 +136,14 @@ def within(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(counts)), counts)
     starts = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + bounds[text]
     return starts, text
+
+
+def sliding(values: np.ndarray, size: int, pick: np.ufunc = np.minimum) -> np.ndarray:
+    """The least (or what ``pick`` chooses) of every ``size`` consecutive values."""
+    if len(values) < size:
+        return values[:0]
+    reach = 1
+    while 2 * reach <= size:
+        values = pick(values[:-reach], values[reach:])
+        reach *= 2
+    return pick(values[: len(values) - (size - reach)], values[size - reach :]) if size > reach else values
