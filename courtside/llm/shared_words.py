@@ -18,14 +18,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from courtside.llm.words import Words, mixed, pieces, split, window_hashes, within, word_hashes
+from courtside.llm.words import Words, pieces, split, window_hashes, within, word_hashes
 
 #: Rows held before a task packs them, and bytes of text per bucket.
-FLUSH = 1 << 21
+FLUSH = 1 << 20
 BUCKET_BYTES = 1 << 23
-FOUND = "doc_id long, places array<int>"
+FOUND = "doc_id long, place int"
 PACKED = "bucket int, places binary"
 
 
@@ -62,17 +62,6 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, docs, places
 
 
-def grouped_places(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its distinct places, ascending."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    fresh = np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1]))[: len(docs)]
-    docs, places = docs[fresh], places[fresh]
-    starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)])
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(places, pa.int32()))
-    return pa.RecordBatch.from_arrays([pa.array(docs[starts], pa.int64()), lists], ["doc_id", "places"])
-
-
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that sorts the keys (stable), the start of each run of equal keys, and each sorted row's run."""
     order = np.argsort(keys, kind="stable")
@@ -84,49 +73,49 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 Judge = Callable[[np.ndarray, np.ndarray, bool], tuple[np.ndarray, np.ndarray]]
 
 
-def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, width: int) -> DataFrame:
-    """Places of documents that ``judge`` picks among all rows with equal hashes.
+def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, width: int, read: Callable = iter) -> DataFrame:
+    """Places of documents that ``judge`` picks among all rows with equal hashes: ``doc_id`` and ``places``.
 
-    ``rows`` turns a batch of ``source`` into hashes, document ids and places.
-    ``judge`` gets hashes and ids in ascending order of the ids, and returns
-    masks of the rows found and of those that others still need. It sees the
-    rows of each task first, and last (``True``) what is left of each bucket. A hash travels as
-    its bucket, drawn from its upper half, and ``width`` more bytes. The
-    result has a row of ``doc_id`` and ``places`` for each document and bucket.
+    ``rows`` turns some megabytes of ``source`` into hashes, document ids and
+    places. ``judge`` gets hashes and ids in ascending order of the ids, and
+    returns masks of the rows found and of those that others still need. It
+    sees the rows of each task first, and last (``True``) what is left of each
+    bucket. A hash travels as its bucket, drawn from its upper half, and
+    ``width`` more bytes. A place can be listed twice. ``read`` adds the
+    column ``text`` to batches that lack it.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
             hashes, docs, places = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            order = np.lexsort((places, docs)) if (np.diff(docs) < 0).any() else slice(None)
-            hashes, docs, places = hashes[order], docs[order], places[order]
+            if (np.diff(docs) < 0).any():
+                order = np.lexsort((places, docs))
+                hashes, docs, places = hashes[order], docs[order], places[order]
             found, needed = judge(hashes, docs, False)
-            local = grouped_places(docs[found], places[found])
+            names, packed = [], []
+            # What was found here rides along in buckets of its own, below zero.
+            local = np.flatnonzero(found)
+            for at in range(0, len(local), 1 << 16):
+                take = local[at : at + (1 << 16)]
+                names.append(-1 - int(docs[take[0]]) % buckets)
+                packed.append(pack(np.zeros(len(take), np.uint8), docs[take], places[take]))
             hashes, docs, places = hashes[needed], docs[needed], places[needed]
             bucket = ((hashes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
             short = hashes if width == 8 else hashes.astype(f"u{width}")
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[: len(order)])
-            names, packed = [], []
             for a, b in zip(cuts, np.append(cuts[1:], len(order))):
                 take = order[a:b]
                 names.append(int(bucket[take[0]]))
                 packed.append(pack(short[take], docs[take], places[take]))
-            # What was found here rides along in buckets of its own, below zero.
-            for at in range(0, local.num_rows, 4096):
-                part = local.slice(at, 4096)
-                counts = np.diff(part.column("places").offsets.to_numpy())
-                ids = np.repeat(part.column("doc_id").to_numpy(), counts)
-                names.append(-1 - (int(ids[0]) % buckets))
-                packed.append(pack(np.zeros(len(ids), np.uint8), ids, part.column("places").flatten().to_numpy().astype(np.int64)))
             return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "places"])
 
-        for batch in batches:
-            part = rows(batch)
+        for piece in pieces(read(batches)):
+            part = rows(piece)
             if len(part[0]):
                 held.append(part)
                 size += len(part[0])
@@ -144,14 +133,14 @@ def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, widt
             hashes, docs, places = hashes[order], docs[order], places[order]
             found, _ = judge(hashes, docs, True)
             docs, places = docs[found], places[found]
-        return pa.Table.from_batches([grouped_places(docs, places)])
+        return pa.table({"doc_id": docs, "place": places.astype(np.int32)})
 
-    return source.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(settle, FOUND)
+    return by_document(source.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(settle, FOUND))
 
 
 def by_document(found: DataFrame) -> DataFrame:
-    """Gather the places of each document; they are at most as many as its words."""
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    """Gather the places of each document; they are at most some per word."""
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def copied(keys: np.ndarray, docs: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -162,14 +151,20 @@ def copied(keys: np.ndarray, docs: np.ndarray, last: bool) -> tuple[np.ndarray,
     return later, ~later
 
 
+def join_key() -> Column:
+    """``doc_id``, or the least long for null: a key that is never null gets no filter of its own in an inner join."""
+    return F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id`` beside the entire row, so that every join with the documents can use the same shuffle."""
-    return docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    """The entire rows by ``key``, so that every join with the documents can use the same shuffle."""
+    return docs.select(join_key(), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
 
 
-def texts_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch with the rows' texts as a column ``text``."""
-    return batch.append_column("text", batch.column("row").field("text"))
+def with_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with the rows' texts as a column ``text``."""
+    for batch in batches:
+        yield batch.append_column("text", batch.column("row").field("text"))
 
 
 def copied_windows(docs: DataFrame, anchors: DataFrame, anchor: int, window: int, buckets: int) -> DataFrame:
@@ -180,27 +175,22 @@ def copied_windows(docs: DataFrame, anchors: DataFrame, anchor: int, window: int
     """
     reach = window - anchor
 
-    def rows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        parts = []
-        for piece in pieces(iter([texts_of(batch)])):
-            words = split(piece.column("text"))
-            starts, text = within(words.bounds, window)
-            lists = piece.column("places")
-            counts = np.diff(lists.offsets.to_numpy())
-            at = lists.flatten().to_numpy() + np.repeat(words.bounds[:-1], counts)
-            # Windows that start at most ``reach`` words before an anchor, as a running sum of opens and closes.
-            owner = np.repeat(words.bounds[:-1], counts)
-            open_at = np.bincount(np.maximum(at - reach, owner), minlength=len(words.first) + 2)
-            shut_at = np.bincount(at + 1, minlength=len(words.first) + 2)
-            near = np.cumsum(open_at - shut_at)[starts] > 0
-            starts, text = starts[near], text[near]
-            hashes = window_hashes(word_hashes(words), window)[starts]
-            ids = piece.column("doc_id").to_numpy()[text]
-            parts.append((hashes, ids, starts - words.bounds[:-1][text]))
-        return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64),) * 3
-
-    near = whole_rows(docs).join(anchors, "doc_id")
-    return by_document(exchange(near, rows, copied, buckets, 8)).withColumnRenamed("places", "copies")
+    def rows(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = split(piece.column("text"))
+        starts, text = within(words.bounds, window)
+        lists = piece.column("places")
+        # Windows that start at most ``reach`` words before an anchor, as a running sum of opens and closes.
+        owner = np.repeat(words.bounds[:-1], np.diff(lists.offsets.to_numpy()))
+        at = lists.flatten().to_numpy() + owner
+        open_at = np.bincount(np.maximum(at - reach, owner), minlength=len(words.first) + 2)
+        shut_at = np.bincount(at + 1, minlength=len(words.first) + 2)
+        near = np.cumsum(open_at - shut_at)[starts] > 0
+        starts, text = starts[near], text[near]
+        hashes = window_hashes(word_hashes(words), window)[starts]
+        return hashes, piece.column("key").to_numpy()[text], starts - words.bounds[:-1][text]
+
+    near = whole_rows(docs).join(anchors.select(join_key(), "places"), "key")
+    return exchange(near, rows, copied, buckets, 8, with_texts).withColumnRenamed("places", "copies")
 
 
 def covered(words: Words, copies: pa.Array, window: int) -> np.ndarray:

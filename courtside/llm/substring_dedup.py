@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courtside.llm.shared_words import bucket_count, by_document, copied_windows, covered, exchange, runs, texts_of, whole_rows
+from courtside.llm.shared_words import bucket_count, copied_windows, covered, exchange, join_key, runs, whole_rows, with_texts
 from courtside.llm.words import pieces, split, window_hashes, within, word_hashes
 from courtside.sources.tables import read_table
 
@@ -22,17 +22,14 @@ from courtside.sources.tables import read_table
 def block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
     """Places where a window of ``block`` words equals a reference block of another document, or is one that was hit."""
 
-    def rows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        parts = []
-        for piece in pieces(iter([batch])):
-            words = split(piece.column("text"))
-            starts, text = within(words.bounds, block)
-            places = starts - words.bounds[:-1][text]
-            hashes = window_hashes(word_hashes(words), block)[starts]
-            # The lowest bit tells reference blocks from other windows.
-            hashes = (hashes & ~np.uint64(1)) | (places % block == 0).astype(np.uint64)
-            parts.append((hashes, piece.column("doc_id").to_numpy()[text], places))
-        return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64),) * 3
+    def rows(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = split(piece.column("text"))
+        starts, text = within(words.bounds, block)
+        places = starts - words.bounds[:-1][text]
+        hashes = window_hashes(word_hashes(words), block)[starts]
+        # The lowest bit tells reference blocks from other windows.
+        hashes = (hashes & ~np.uint64(1)) | (places % block == 0).astype(np.uint64)
+        return hashes, piece.column("doc_id").to_numpy()[text], places
 
     def hit(hashes: np.ndarray, ids: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
         """Windows that several documents share: within a task all of them, at last those that are also a block."""
@@ -54,7 +51,7 @@ def block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         return found, needed
 
     known = docs.select("doc_id", "text").where("doc_id is not null")
-    return by_document(exchange(known, rows, hit, buckets, 4))
+    return exchange(known, rows, hit, buckets, 4)
 
 
 def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -71,29 +68,28 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     block = window // 2
     buckets = bucket_count(docs)
     copies = copied_windows(docs, block_hits(docs, block, buckets), block, window, buckets)
-    joined = whole_rows(docs).join(copies, "doc_id", "left").select("row", "copies")
+    joined = whole_rows(docs).join(copies.select(join_key(), "copies"), "key", "left").select("row", "copies")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(iter([texts_of(batch)])):
-                texts = piece.column("text")
-                words = split(texts)
-                gone = covered(words, piece.column("copies"), window)
-                # A cut word takes the white space behind it along.
-                text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-                behind = np.minimum(np.append(words.first[1:], len(words.data)), words.offsets[1:][text])
-                size = len(words.data) + 1
-                off = np.bincount(words.first[gone], minlength=size) - np.bincount(behind[gone], minlength=size)
-                keep = np.cumsum(off)[:-1] == 0
-                offsets = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
-                kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(words.data[keep]))
-                if texts.null_count:
-                    kept = pa.compute.if_else(texts.is_null(), None, kept)
-                removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.bounds])
-                row = piece.column("row")
-                columns = {field.name: row.field(i) for i, field in enumerate(row.type)}
-                columns |= {"text": kept.cast(pa.string()), "n_words": np.diff(words.bounds), "n_removed": removed}
-                yield pa.RecordBatch.from_pydict(columns)
+        for piece in pieces(with_texts(batches)):
+            texts = piece.column("text")
+            words = split(texts)
+            gone = covered(words, piece.column("copies"), window)
+            # A cut word takes the white space behind it along.
+            text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+            behind = np.minimum(np.append(words.first[1:], len(words.data)), words.offsets[1:][text])
+            size = len(words.data) + 1
+            off = np.bincount(words.first[gone], minlength=size) - np.bincount(behind[gone], minlength=size)
+            keep = np.cumsum(off)[:-1] == 0
+            offsets = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
+            kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(words.data[keep]))
+            if texts.null_count:
+                kept = pa.compute.if_else(texts.is_null(), None, kept)
+            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.bounds])
+            row = piece.column("row")
+            columns = {field.name: row.field(i) for i, field in enumerate(row.type)}
+            columns |= {"text": kept.cast(pa.string()), "n_words": np.diff(words.bounds), "n_removed": removed}
+            yield pa.RecordBatch.from_pydict(columns)
 
     kinds = [f for f in docs.schema if f.name not in ("n_words", "n_removed")]
     schema = type(docs.schema)(kinds).add("n_words", "long").add("n_removed", "long")
