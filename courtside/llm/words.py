@@ -19,6 +19,8 @@ WINDOW_BASE = 0xC2B2AE3D27D4EB4F
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All of ASCII but letters and digits.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 class Words(NamedTuple):
@@ -58,10 +60,10 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split(texts: pa.Array) -> Words:
-    """Find the words of every text; a null text has none."""
+def split(texts: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """Find the words of every text, which are what lies between the bytes that ``gaps`` marks; a null text has none."""
     data, offsets = flat(texts)
-    solid = ~_SPACE[data]
+    solid = ~gaps[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]
