@@ -9,7 +9,8 @@ from courtside.functions.latest import CURRENT_PLAYER_ROWS_SQL
 from courtside.functions.minutes import minutes_readable, minutes_to_seconds
 from courtside.functions.seasons import BOX_SCORE_START, era_by_calendar
 from courtside.operators.ingest import game_index
-from courtside.schemas import BOX_RESULT_SETS, column_names
+from courtside.schemas import BOX_RESULT_SETS
+from courtside.session import checkpoint_root
 from courtside.sources import payloads
 
 ENTITY_RESULT_SET = {"player": "PlayerStats", "team": "TeamStats"}
@@ -59,28 +60,25 @@ def chosen_documents(docs: DataFrame, team_logs: DataFrame, since: str = BOX_SCO
     return joined.drop("_index_game_id")
 
 
-def staged_records(docs: DataFrame, team_logs: DataFrame, result_set: str) -> tuple[DataFrame, DataFrame]:
-    """Typed records of valid chosen documents and the quarantined dates.
+def checked_documents(docs: DataFrame, team_logs: DataFrame, result_set: str) -> DataFrame:
+    """The chosen documents with typed records and validity, checkpointed so that bodies are read and parsed once."""
+    chosen = chosen_documents(docs, team_logs).select("index_date", "game_id", "fetched_at", "body")
+    checkpoint_root(docs.sparkSession)
+    return payloads.checked_documents(chosen, result_set).checkpoint()
 
-    Returns (records with _GAME_DATE and era, quarantined dates with their
-    invalid documents). A date with any invalid chosen document is held back
-    whole so it is never loaded half-way.
+
+def staged_records(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records of the dates to load, and the invalid documents that hold back the others.
+
+    A date with any invalid document is held back whole so it is never loaded
+    half-way. The records carry _GAME_DATE and era.
     """
-    chosen = chosen_documents(docs, team_logs)
-    bad_docs = payloads.invalid_documents(chosen, result_set)
-    bad = chosen.join(bad_docs, ["game_id", "fetched_at"], "left_semi").select(
-        F.col("index_date").alias("GAME_DATE"), "game_id", "fetched_at"
-    )
-    bad_dates = bad.select(F.col("GAME_DATE").alias("_bad_date")).distinct()
-    good = chosen.join(bad_dates, chosen["index_date"] == bad_dates["_bad_date"], "left_anti")
-    schema, _ = BOX_RESULT_SETS[result_set]
-    recs = payloads.records(good, result_set, keys=["index_date"])
-    out = recs.select(
-        *column_names(schema),
-        F.col("index_date").alias("_GAME_DATE"),
-        era_by_calendar("index_date").alias("era"),
-    )
-    return out, bad
+    bad = checked.where(~F.col("valid")).select(F.col("index_date").alias("GAME_DATE"), "game_id", "fetched_at")
+    bad_dates = bad.select(F.col("GAME_DATE").alias("index_date")).distinct()
+    good = checked.join(bad_dates, "index_date", "left_anti")
+    recs = good.select("index_date", F.inline("records"))
+    out = recs.select("*", F.col("index_date").alias("_GAME_DATE"), era_by_calendar("index_date").alias("era"))
+    return out.drop("index_date"), bad
 
 
 def sync_plan(dates: DataFrame, staged: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -99,12 +97,11 @@ def sync_plan(dates: DataFrame, staged: DataFrame, loaded: DataFrame) -> DataFra
     return plan.select("GAME_DATE", staged_n.alias("staged"), F.col("loaded_rows").cast("bigint"), action.alias("action"))
 
 
-def box_score_sync_plan(docs: DataFrame, team_logs: DataFrame, loaded: DataFrame, result_set: str = "PlayerStats") -> DataFrame:
-    """Sync plan of the box-score table of ``result_set`` against the latest documents."""
+def box_score_sync_plan(checked: DataFrame, team_logs: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Sync plan of a box-score table against the records of the latest documents."""
     dates = game_index(team_logs, BOX_SCORE_START).select("GAME_DATE").distinct()
-    chosen = chosen_documents(docs, team_logs)
-    counts = payloads.record_counts(chosen.select("index_date", "game_id", "fetched_at", "body"))
-    staged = counts.groupBy(F.col("index_date").alias("GAME_DATE")).agg(F.sum(f"{result_set}_records").alias("staged"))
+    counts = F.sum(F.coalesce(F.array_size("records"), F.lit(0))).alias("staged")
+    staged = checked.groupBy(F.col("index_date").alias("GAME_DATE")).agg(counts)
     loaded_counts = loaded.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(
         F.count(F.lit(1)).alias("loaded_rows")
     )
@@ -180,7 +177,7 @@ def _typed_field_sql(field: str, kind: str) -> str:
             f"CASE WHEN json_type(rec, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
             f"THEN CAST(json_extract_string(rec, {path}) AS DOUBLE) END AS {field}"
         )
-    return f"json_extract_string(rec, {path}) AS {field}"
+    return f"CASE WHEN json_type(rec, {path}) = 'VARCHAR' THEN json_extract_string(rec, {path}) END AS {field}"
 
 
 def box_records_sql(result_set: str) -> str:
@@ -188,10 +185,10 @@ def box_records_sql(result_set: str) -> str:
     schema, _ = BOX_RESULT_SETS[result_set]
     fields = ",\n       ".join(_typed_field_sql(f.name, f.dataType.simpleString()) for f in schema.fields)
     return f"""
-WITH r AS (SELECT season, game_date, game_id, fetched_at,
+WITH r AS (SELECT season, game_date, game_id AS landed_game_id, fetched_at,
                   unnest(json_extract(body, '$.{result_set}[*]')) AS rec
            FROM box_score_docs WHERE json_valid(body))
-SELECT season, game_date, game_id, fetched_at,
+SELECT season, game_date, landed_game_id, fetched_at,
        {fields}
 FROM r
 """

@@ -11,13 +11,15 @@ from courtside.sources import payloads, tables
 
 
 def box_score_player_records(spark: SparkSession, root: str) -> DataFrame:
-    """One typed row per PlayerStats record of every landed document."""
-    return payloads.records(tables.box_score_docs(spark, root), "PlayerStats")
+    """One typed row per PlayerStats record of every landed document, whose own game id is ``landed_game_id``."""
+    docs = tables.box_score_docs(spark, root).withColumnRenamed("game_id", "landed_game_id")
+    return payloads.records(docs, "PlayerStats")
 
 
 def box_score_team_records(spark: SparkSession, root: str) -> DataFrame:
-    """One typed row per TeamStats record of every landed document."""
-    return payloads.records(tables.box_score_docs(spark, root), "TeamStats")
+    """One typed row per TeamStats record of every landed document, whose own game id is ``landed_game_id``."""
+    docs = tables.box_score_docs(spark, root).withColumnRenamed("game_id", "landed_game_id")
+    return payloads.records(docs, "TeamStats")
 
 
 def box_score_doc_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -43,9 +45,10 @@ def box_score_sync_plan(spark: SparkSession, root: str, loaded: DataFrame | None
     """
     docs = tables.box_score_docs(spark, root)
     team_logs = tables.team_game_logs(spark, root)
+    checked = bx.checked_documents(docs, team_logs, "PlayerStats")
     if loaded is None:
-        loaded, _ = bx.staged_records(docs, team_logs, "PlayerStats")
-    return bx.box_score_sync_plan(docs, team_logs, loaded)
+        loaded, _ = bx.staged_records(checked)
+    return bx.box_score_sync_plan(checked, team_logs, loaded)
 
 
 def detail_repair_plan(spark: SparkSession, root: str, loaded: DataFrame | None = None) -> DataFrame:

@@ -142,13 +142,17 @@ def _box_schema(result_set: str) -> T.StructType:
     )
 
 
-def sync_box_scores(spark: SparkSession, root: str, result_set: str, location: str | None = None) -> BoxScoreSync:
+def sync_box_scores(
+    spark: SparkSession, root: str, result_set: str, location: str | None = None, require_complete: bool = False
+) -> BoxScoreSync:
     """Bring a box-score table in line with the landed documents.
 
     Games without a document are reported (earliest first) and not loaded;
-    dates with an invalid chosen document are quarantined; only dates whose
-    staged and loaded counts differ are rewritten. Only the list of changed
-    dates reaches the driver.
+    with ``require_complete`` the first such game stops the load before
+    anything is written. Dates with an invalid chosen document are quarantined;
+    only dates whose staged and loaded counts differ are rewritten. Both
+    reports are stored beside the table, as ``<table>_missing_games`` and
+    ``<table>_quarantined``. Only the list of changed dates reaches the driver.
     """
     table = PLAYER_BOX_TABLE if result_set == "PlayerStats" else TEAM_BOX_TABLE
     id_col = schemas.BOX_RESULT_SETS[result_set][1][1]
@@ -161,7 +165,12 @@ def sync_box_scores(spark: SparkSession, root: str, result_set: str, location: s
     missing = games.join(docs.select(F.col("game_id").alias("GAME_ID")).distinct(), "GAME_ID", "left_anti").orderBy(
         "GAME_DATE", "GAME_ID"
     )
-    records, quarantined = bx.staged_records(docs, team_logs, result_set)
+    first = missing.first() if require_complete else None
+    if first:
+        raise sinks.LoadRejected(f"{table}: no document of game {first.GAME_ID} on {first.GAME_DATE}, nothing written", [first])
+    records, quarantined = bx.staged_records(bx.checked_documents(docs, team_logs, result_set))
+    missing.write.mode("overwrite").parquet(f"{path}_missing_games")
+    quarantined.write.mode("overwrite").parquet(f"{path}_quarantined")
     staged = records.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(F.count(F.lit(1)).alias("staged"))
     existing = sinks.read_partitioned_or_empty(spark, path, schema)
     loaded = existing.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(F.count(F.lit(1)).alias("loaded_rows"))
