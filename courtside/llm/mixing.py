@@ -66,8 +66,9 @@ def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None
     evened out a little. The draw is a hash of the id and the text: it is the
     same in every run, and copies share their fate. Empty texts weigh one word.
     """
-    margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("mix.topic")}
-    rows = docs.withColumn("mix", topic_and_words(fit_topics(docs)))
+    margins = {"source": F.col("row.source"), "lang": F.col("row.lang"), "topic": F.col("mix.topic")}
+    whole = F.struct(*(f"`{c}`" for c in docs.columns)).alias("row")
+    rows = docs.select(whole, topic_and_words(fit_topics(docs)).alias("mix"))
     size = F.greatest(F.col("mix.n_words"), F.lit(1))
     cells = rows.groupBy(*(value.alias(name) for name, value in margins.items())).agg(F.sum(size).alias("tokens"))
     checkpoint_root(docs.sparkSession)
@@ -75,9 +76,9 @@ def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None
     chosen = {name: (targets or {}).get(name) or flattened(cells, name) for name in margins}
     weights = raked(cells, chosen, share).select(*(F.col(name).alias(f"of_{name}") for name in margins), "keep")
     same = [value.eqNullSafe(F.col(f"of_{name}")) for name, value in margins.items()]
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
+    draw = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
     return rows.join(weights, same[0] & same[1] & same[2]).select(
-        *(f"`{c}`" for c in docs.columns if c != "mix"),
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != "mix"),
         F.struct("mix.topic", "mix.n_words", "keep", (draw < F.col("keep")).alias("sampled")).alias("mix"),
     )
 
