@@ -104,6 +104,19 @@ def pending_box_score_games(team_logs: DataFrame, docs: DataFrame, as_of: dt.dat
     return tagged.select("GAME_ID", "GAME_DATE", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def pending_season_documents(details: DataFrame, as_of: dt.date) -> DataFrame:
+    """Season documents of detail logs still to fetch: those never landed, and the running season's again."""
+    running = as_of.year - (1 if as_of.month < 10 else 0)
+    years = details.sparkSession.range(1946, running + 1).withColumnRenamed("id", "_year")
+    expected = years.select(
+        "_year", S.season_label("_year").alias("season"), F.explode(F.array(F.lit("Regular Season"), F.lit("Playoffs"))).alias("season_type")
+    )
+    landed = details.select("season", "season_type").distinct().withColumn("_landed", F.lit(True))
+    reason = F.when(F.col("_landed").isNull(), "missing").when(F.col("_year") == running, "refresh")
+    found = expected.join(landed, ["season", "season_type"], "left").select("season", "season_type", reason.alias("reason"))
+    return found.where("reason is not null")
+
+
 def directory_ids_by_final_year(directory: DataFrame, to_year: str | None = None) -> DataFrame:
     """Directory person ids, latest final season first, or those whose TO_YEAR equals ``to_year``."""
     ids = directory.select("PERSON_ID", "TO_YEAR")
@@ -178,3 +191,14 @@ SELECT * FROM t WHERE reason IS NOT NULL
 """
 
 DIRECTORY_IDS_BY_FINAL_YEAR_SQL = "SELECT PERSON_ID, TO_YEAR FROM player_directory ORDER BY TO_YEAR DESC"
+
+
+PENDING_SEASON_DOCUMENTS_SQL = """
+WITH a AS (SELECT year(d) - CASE WHEN month(d) < 10 THEN 1 ELSE 0 END AS running FROM (SELECT max(GAME_DATE) AS d FROM player_game_logs)),
+e AS (SELECT y, y || '-' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') AS season, t AS season_type, running
+      FROM a, range(1946, 2200) r(y), (VALUES ('Regular Season'), ('Playoffs')) v(t) WHERE y <= running)
+SELECT e.season, e.season_type, CASE WHEN l.season IS NULL THEN 'missing' ELSE 'refresh' END AS reason
+FROM e LEFT JOIN (SELECT DISTINCT season, season_type FROM player_detail_logs) l
+  ON e.season = l.season AND e.season_type = l.season_type
+WHERE l.season IS NULL OR e.y = e.running
+"""

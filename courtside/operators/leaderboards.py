@@ -29,6 +29,10 @@ def _triple_double(pts: int = 10) -> F.Column:
     return (F.col("PTS") >= pts) & (F.col("REB") >= 10) & (F.col("AST") >= 10)
 
 
+#: Start year of the first season with plus-minus.
+PLUS_MINUS_SINCE = 1996
+
+
 def career_totals(rows: DataFrame, stat: str) -> DataFrame:
     """Regular-season career total of ``stat`` per player, ranked with SQL RANK semantics."""
     agg = _regular(rows).groupBy("PLAYER_ID").agg(
@@ -140,12 +144,12 @@ def player_season_totals(rows: DataFrame) -> DataFrame:
 # Expected results as DuckDB SQL over the landed tables.
 
 
-def career_totals_sql(stat: str) -> str:
+def career_totals_sql(stat: str, where: str = "TRUE") -> str:
     return f"""
 WITH cur AS ({CURRENT_PLAYER_ROWS_SQL}),
 agg AS (
   SELECT PLAYER_ID AS id, max(PLAYER_NAME) AS name, CAST(sum({stat}) AS BIGINT) AS total
-  FROM cur WHERE _SEASON_TYPE = 'Regular Season' GROUP BY PLAYER_ID
+  FROM cur WHERE _SEASON_TYPE = 'Regular Season' AND {where} GROUP BY PLAYER_ID
 )
 SELECT CAST(rank() OVER (ORDER BY total DESC NULLS LAST) AS BIGINT) AS rank, id, name, total
 FROM agg ORDER BY total DESC NULLS LAST
@@ -159,6 +163,7 @@ CAREER_BLOCKS_LEADERS_SQL = career_totals_sql("BLK")
 CAREER_STEALS_LEADERS_SQL = career_totals_sql("STL")
 CAREER_THREES_LEADERS_SQL = career_totals_sql("FG3M")
 CAREER_MINUTES_LEADERS_SQL = career_totals_sql("MIN")
+PLAYER_PLUS_MINUS_LEADERS_SQL = career_totals_sql("PLUS_MINUS", f"TRY_CAST(substr(SEASON_ID, 2) AS INT) >= {PLUS_MINUS_SINCE}")
 
 CAREER_TRIPLE_DOUBLES_SQL = f"""
 WITH cur AS ({CURRENT_PLAYER_ROWS_SQL}),

@@ -147,8 +147,8 @@ ARCHETYPE_NAMES = {
 }
 
 
-def season_style(rows: DataFrame, details: DataFrame, min_minutes: int = 100) -> DataFrame:
-    """Per regular player season with ``min_minutes``+ minutes: per-36 rates and the double-double share.
+def season_style(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Per regular player season with any minutes: per-36 rates and the double-double share.
 
     The double-double share comes from the detail logs (seasons they cover; NULL otherwise).
     """
@@ -157,7 +157,7 @@ def season_style(rows: DataFrame, details: DataFrame, min_minutes: int = 100) ->
         F.max("PLAYER_NAME").alias("name"),
         F.sum("MIN").alias("minutes"),
         *[F.sum(F.coalesce(F.col(s), F.lit(0))).alias(f"_{s}") for s in ARCHETYPE_STATS],
-    ).where(F.col("minutes") >= min_minutes)
+    )
     rates = agg.select(
         "PLAYER_ID",
         "SEASON_ID",
@@ -182,19 +182,22 @@ class Archetypes:
     centers: list
 
 
-def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int = 42) -> Archetypes:
+def player_archetypes(
+    rows: DataFrame, details: DataFrame, k: int = 6, seed: int = 42, min_minutes: int = 100
+) -> Archetypes:
     """Cluster player seasons by standardized per-36 rates and name each cluster by its strongest rate.
 
-    With fewer qualifying seasons than ``k`` there are as many clusters as
-    seasons; with none the result is empty.
+    Rates over few minutes are noisy, so the clusters are fitted on seasons of
+    at least ``min_minutes``; every season with minutes is then given its
+    nearest one. Without any season to fit on the result is empty.
     """
     # k-means makes one pass per iteration; the cached rows keep the
     # aggregation from being recomputed each time.
     checkpoint_root(rows.sparkSession)
     style = season_style(rows, details).persist()
     cols = [f"{s.lower()}36" for s in ARCHETYPE_STATS]
-    seasons = style.count()
-    if seasons == 0:
+    steady = style.where(F.col("minutes") >= min_minutes)
+    if steady.isEmpty():
         empty = style.select(
             "PLAYER_ID", "SEASON_ID", "name", "minutes", *cols, "dd2_rate",
             F.lit(None).cast("bigint").alias("cluster"), F.lit(None).cast("string").alias("archetype"),
@@ -202,7 +205,6 @@ def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int
         )
         style.unpersist()
         return Archetypes(None, empty, [])
-    k = min(k, seasons)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="_raw"),
@@ -210,7 +212,7 @@ def player_archetypes(rows: DataFrame, details: DataFrame, k: int = 6, seed: int
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50),
         ]
     )
-    model = pipeline.fit(style)
+    model = pipeline.fit(steady)
     centers = [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
     names = []
     for c in centers:

@@ -106,9 +106,9 @@ def teammate_triple_doubles(rows: DataFrame, pts: int = 20, players: int = 2) ->
     w = Window.partitionBy("GAME_ID", "TEAM_ID")
     tagged = lines.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_date", F.max("GAME_DATE").over(w))
     return (
-        tagged.where(F.col("_n") >= players)
+        tagged.where((F.col("_n") >= players) & (F.col("GAME_DATE") == F.col("_date")))
         .select(
-            F.col("_date").alias("GAME_DATE"),
+            "GAME_DATE",
             "_SEASON_TYPE",
             "MATCHUP",
             "TEAM_ABBREVIATION",
@@ -191,7 +191,7 @@ l AS (SELECT * FROM cur WHERE PTS >= 20 AND AST >= 10 AND REB >= 10 AND TEAM_ID
 g AS (SELECT GAME_ID, TEAM_ID, max(GAME_DATE) AS d FROM l GROUP BY GAME_ID, TEAM_ID HAVING count(*) >= 2)
 SELECT g.d AS GAME_DATE, l._SEASON_TYPE, l.MATCHUP, l.TEAM_ABBREVIATION, l.PLAYER_NAME,
        l.PTS, l.AST, l.REB, l.BLK, l.STL, l.MIN
-FROM l JOIN g ON l.GAME_ID = g.GAME_ID AND l.TEAM_ID = g.TEAM_ID
+FROM l JOIN g ON l.GAME_ID = g.GAME_ID AND l.TEAM_ID = g.TEAM_ID AND l.GAME_DATE = g.d
 """
 
 ROOKIE_PLAYOFF_POINTS_SQL = f"""

@@ -289,3 +289,43 @@ FROM (SELECT *, least(winner_id, loser_id) AS team_a, greatest(winner_id, loser_
       WHERE _SEASON_TYPE = 'Playoffs')
 GROUP BY SEASON_ID, team_a, team_b
 """
+
+
+def season_series_sweeps(team_rows: DataFrame) -> DataFrame:
+    """Playoff series in which one team won every game."""
+    series = playoff_series_results(team_rows).where((F.col("a_wins") == 0) | (F.col("b_wins") == 0))
+    loser = F.when(F.col("series_winner") == F.col("team_a"), F.col("team_b")).otherwise(F.col("team_a"))
+    return series.select(
+        "SEASON_ID", F.col("series_winner").alias("winner_id"), loser.alias("loser_id"), "games", "first_game", "last_game"
+    )
+
+
+SEASON_SERIES_SWEEPS_SQL = f"""
+SELECT SEASON_ID, winner_id, loser_id, games, first_game, last_game FROM (
+  SELECT SEASON_ID, series_winner AS winner_id, team_a + team_b - series_winner AS loser_id,
+         games, first_game, last_game, a_wins, b_wins FROM ({PLAYOFF_SERIES_RESULTS_SQL}))
+WHERE least(a_wins, b_wins) = 0
+"""
+
+
+def back_to_back_fatigue(team_rows: DataFrame) -> DataFrame:
+    """Per season and team: games on the day after another game against a team that had rested, and how many it won."""
+    days = team_rows.where("TEAM_ID is not null").select("TEAM_ID", F.date_add("GAME_DATE", 1).alias("_day")).distinct()
+    own = team_rows.select("GAME_ID", "TEAM_ID", "GAME_DATE")
+    tired = own.join(days.withColumnRenamed("TEAM_ID", "_team"), (F.col("TEAM_ID") == F.col("_team")) & (F.col("GAME_DATE") == F.col("_day")))
+    alone = tired.groupBy("GAME_ID").agg(F.count(F.lit(1)).alias("_tired"), F.max("TEAM_ID").alias("TEAM_ID")).where("_tired = 1")
+    games = rated_games(team_rows).join(alone, "GAME_ID")
+    won = F.count_if(F.col("winner_id") == F.col("TEAM_ID"))
+    return games.groupBy("SEASON_ID", "TEAM_ID").agg(
+        F.count(F.lit(1)).alias("games"), won.alias("wins"), (won / F.count(F.lit(1))).alias("win_rate")
+    )
+
+
+BACK_TO_BACK_FATIGUE_SQL = f"""
+WITH cur AS ({CURRENT_TEAM_ROWS_SQL}), g AS ({RATED_GAMES_SQL}),
+t AS (SELECT GAME_ID, TEAM_ID, EXISTS (SELECT 1 FROM cur p WHERE p.TEAM_ID = cur.TEAM_ID AND p.GAME_DATE = cur.GAME_DATE - 1) AS tired FROM cur),
+one AS (SELECT GAME_ID, max(CASE WHEN tired THEN TEAM_ID END) AS TEAM_ID FROM t GROUP BY GAME_ID HAVING count(CASE WHEN tired THEN 1 END) = 1)
+SELECT SEASON_ID, TEAM_ID, count(*) AS games, count(CASE WHEN winner_id = TEAM_ID THEN 1 END) AS wins,
+       count(CASE WHEN winner_id = TEAM_ID THEN 1 END) / count(*) AS win_rate
+FROM g JOIN one USING (GAME_ID) GROUP BY SEASON_ID, TEAM_ID
+"""

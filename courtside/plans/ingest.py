@@ -42,10 +42,16 @@ def pending_box_score_games(spark: SparkSession, root: str, as_of: dt.date | Non
     """Games still to fetch after a stop (missing documents and the running season)."""
     team_logs = tables.team_game_logs(spark, root)
     if as_of is None:
-        as_of = team_logs.agg(F.max("GAME_DATE")).first()[0]
+        as_of = team_logs.agg(F.max("GAME_DATE")).first()[0] or dt.date.min
     return ingest.pending_box_score_games(team_logs, tables.box_score_docs(spark, root), as_of)
 
 
 def directory_ids_by_final_year(spark: SparkSession, root: str, to_year: str | None = None) -> DataFrame:
     """Directory person ids by final season, or those of one final season."""
     return ingest.directory_ids_by_final_year(tables.player_directory(spark, root), to_year)
+
+
+def pending_season_documents(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Season documents of detail logs still to fetch as of a date (default: the latest game date)."""
+    as_of = as_of or tables.player_game_logs(spark, root).agg(F.max("GAME_DATE")).first()[0] or dt.date.min
+    return ingest.pending_season_documents(tables.player_detail_logs(spark, root), as_of)

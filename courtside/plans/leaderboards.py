@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.functions.latest import current_player_rows
 from courtside.operators import leaderboards as lb
@@ -86,3 +87,9 @@ def milestone_seasons(spark: SparkSession, root: str, pts: int = 2000, n: int =
 def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Games and counting totals per player, season and season type."""
     return lb.player_season_totals(_current(spark, root))
+
+
+def player_plus_minus_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Career regular-season plus-minus leaderboard since it is recorded."""
+    recorded = F.expr("try_cast(substr(SEASON_ID, 2) as int)") >= lb.PLUS_MINUS_SINCE
+    return lb.career_totals(_current(spark, root).where(recorded), "PLUS_MINUS")

@@ -64,9 +64,10 @@ def load_player_directory(spark: SparkSession, root: str) -> DataFrame:
     return load_player_directory_table(spark, root).table
 
 
-def _game_log_rows(staged: DataFrame, schema: T.StructType, key_rows) -> DataFrame:
-    current = key_rows(staged)
-    typed, violations = sinks.conform(current, schema, schemas.GAME_LOG_REQUIRED)
+def _game_log_rows(staged: DataFrame, schema: T.StructType, key_rows) -> tuple[DataFrame, DataFrame]:
+    # All staged rows must fit, also those that a later fetch replaces.
+    _, violations = sinks.conform(staged.drop("_FETCHED_AT"), schema, schemas.GAME_LOG_REQUIRED)
+    typed, _ = sinks.conform(key_rows(staged).drop("_FETCHED_AT"), schema, schemas.GAME_LOG_REQUIRED)
     return typed.withColumn("era", era_by_season("SEASON_ID")), violations
 
 
@@ -101,13 +102,15 @@ def _daily(
     spark: SparkSession, staged: DataFrame, schema: T.StructType, keys: tuple[str, ...], path: str, day: dt.date | None
 ) -> DataFrame:
     day = day or _latest_date(staged)
+    if day is None:  # nothing staged, nothing to replace
+        return sinks.read_partitioned_or_empty(spark, path, _with_era(schema)).limit(0)
     # Only keys with a record on the day can have their current row on it, so the
     # dedup runs over those keys' records instead of the whole staging table.
     day_keys = staged.where(F.col("GAME_DATE") == F.lit(day)).select(*keys).distinct()
     cond = [staged[k].eqNullSafe(day_keys[k]) for k in keys]
     candidates = staged.join(day_keys, cond, "left_semi")
     current = latest_per_key(candidates, keys).where(F.col("GAME_DATE") == F.lit(day))
-    typed, violations = sinks.conform(current, schema, schemas.GAME_LOG_REQUIRED)
+    typed, violations = sinks.conform(current.drop("_FETCHED_AT"), schema, schemas.GAME_LOG_REQUIRED)
     sinks.require_valid(violations, f"daily load of {day}")
     rows = typed.withColumn("era", era_by_season("SEASON_ID"))
     sinks.replace_date(spark, rows, path, "GAME_DATE", day)

@@ -36,3 +36,13 @@ def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
 def playoff_series_results(spark: SparkSession, root: str) -> DataFrame:
     """Every playoff series with games, wins and the series winner."""
     return tr.playoff_series_results(_teams(spark, root))
+
+
+def season_series_sweeps(spark: SparkSession, root: str) -> DataFrame:
+    """Playoff series won without a loss."""
+    return tr.season_series_sweeps(_teams(spark, root))
+
+
+def back_to_back_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Win rates of teams on the second of two game days in a row, against rested opponents."""
+    return tr.back_to_back_fatigue(_teams(spark, root))

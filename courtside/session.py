@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -69,11 +68,17 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same from whatever folder a job is started."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def tables_root(spark: SparkSession, source_root: str) -> str:
     """Folder for the tables loaded from one landing root.
 
     Each landing root gets its own folder (named by a digest of its path), so
     loads from different sources never mix and a rerun finds its own tables.
     """
-    digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, source_root).encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/courtside/{digest}"

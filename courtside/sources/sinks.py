@@ -30,11 +30,12 @@ class LoadRejected(Exception):
 def conform(df: DataFrame, schema: T.StructType, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Coerce ``df`` to ``schema`` and list rows that do not fit.
 
-    Returns (typed rows, violations). A violation is a missing column, a value
-    that does not cast to its column type, or a NULL in a required column.
+    Returns (typed rows, violations). A violation is a missing or an unknown
+    column, a value that its column's type cannot hold unchanged, or a NULL in
+    a required column.
     """
     present = set(df.columns)
-    checks = []
+    checks = [F.lit(f"{c}: unknown column") for c in df.columns if c not in schema.names]
     typed_cols = []
     for f in schema.fields:
         if f.name not in present:
@@ -44,7 +45,10 @@ def conform(df: DataFrame, schema: T.StructType, required: Sequence[str]) -> tup
         src = F.col(f.name)
         typed = src if df.schema[f.name].dataType == f.dataType else src.try_cast(f.dataType)
         typed_cols.append(typed.alias(f.name))
-        checks.append(F.when(src.isNotNull() & typed.isNull(), F.lit(f"{f.name}: bad value")))
+        lossy = typed.isNull()
+        if isinstance(df.schema[f.name].dataType, T.NumericType) and isinstance(f.dataType, T.NumericType):
+            lossy = lossy | (typed != src)
+        checks.append(F.when(src.isNotNull() & lossy, F.lit(f"{f.name}: bad value")))
         if f.name in required:
             checks.append(F.when(src.isNull(), F.lit(f"{f.name}: required")))
     problems = F.array_compact(F.array(*checks))
@@ -56,7 +60,7 @@ def conform(df: DataFrame, schema: T.StructType, required: Sequence[str]) -> tup
 
 def require_valid(violations: DataFrame, what: str) -> None:
     """Raise ``LoadRejected`` if the violation report has any row (one small action)."""
-    found = violations.limit(100).collect()
+    found = violations.collect()  # at most three kinds per column
     if found:
         raise LoadRejected(f"{what}: {len(found)} kinds of invalid rows, nothing written", found)
 

@@ -10,20 +10,19 @@ state is "latest", "first" or a count, all order-free.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.latest import CURRENT_PLAYER_ROWS_SQL, FETCHED_AT, PLAYER_KEY
-from courtside.session import checkpoint_root, tables_root
+from courtside.session import checkpoint_root, qualified, tables_root
 from courtside.sources import tables
 from courtside.sources.sinks import read_partitioned_or_empty
 from courtside.streaming.sources import stream_table
 from courtside.streaming.upsert import KeyedUpsertSink
 
-DAY_SECONDS = 86400
+DAY_MICROS = 86_400_000_000
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
@@ -34,7 +33,7 @@ def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     written into.
     """
     target = f"{tables_root(spark, root)}/streams/{name}"
-    digest = hashlib.sha1(f"{os.path.abspath(root)}|{target}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{qualified(spark, root)}|{target}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{digest}/{name}", target
 
 
@@ -53,9 +52,9 @@ def _run(query_df: DataFrame, sink, checkpoint: str, output_mode: str = "update"
     q.awaitTermination()
 
 
-def _delay_seconds(ts: str, date: str) -> F.Column:
-    # Seconds from 00:00 UTC of the game date to the fetch, independent of the session time zone.
-    return F.unix_seconds(F.col(ts)) - F.unix_date(F.col(date)).cast("bigint") * DAY_SECONDS
+def _delay_micros(ts: str, date: str) -> F.Column:
+    # Microseconds from 00:00 UTC of the game date to the fetch, independent of the session time zone.
+    return F.unix_micros(F.col(ts)) - F.unix_date(F.col(date)).cast("bigint") * DAY_MICROS
 
 
 def player_log_upsert(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,7 +76,7 @@ def daily_scoring(spark: SparkSession, root: str, max_files_per_trigger: int | N
     cp_keys, kept_path = _paths(spark, root, "daily_scoring_keys")
     cp_late, late_path = _paths(spark, root, "daily_scoring_late")
     stream = stream_table(spark, root, tables.PLAYER_GAME_LOGS, schema, max_files_per_trigger)
-    late = _delay_seconds(FETCHED_AT, "GAME_DATE") > late_days * DAY_SECONDS
+    late = _delay_micros(FETCHED_AT, "GAME_DATE") > late_days * DAY_MICROS
     kept = (
         stream.where(~late)
         .groupBy(*PLAYER_KEY)
@@ -114,13 +113,13 @@ def late_record_report(spark: SparkSession, root: str, max_files_per_trigger: in
         s = stream_table(spark, root, name, _schema_of(spark, root, name), max_files_per_trigger)
         parts.append(
             s.select(
-                F.lit(name).alias("table_name"), "SEASON_ID", _delay_seconds(FETCHED_AT, "GAME_DATE").alias("_delay")
+                F.lit(name).alias("table_name"), "SEASON_ID", _delay_micros(FETCHED_AT, "GAME_DATE").alias("_delay")
             )
         )
     both = parts[0].unionByName(parts[1])
     agg = both.groupBy("table_name", "SEASON_ID").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("_delay") > late_days * DAY_SECONDS).alias("late"),
+        F.count_if(F.col("_delay") > late_days * DAY_MICROS).alias("late"),
         F.max("_delay").alias("_max_delay"),
     )
     _run(agg, KeyedUpsertSink(target, ["table_name", "SEASON_ID"], buckets=8), cp)
@@ -142,7 +141,7 @@ def late_record_report(spark: SparkSession, root: str, max_files_per_trigger: in
         "SEASON_ID",
         "records",
         "late",
-        F.floor(F.col("_max_delay") / 3600).cast("bigint").alias("max_delay_hours"),
+        F.floor(F.col("_max_delay") / (DAY_MICROS // 24)).cast("bigint").alias("max_delay_hours"),
     )
 
 

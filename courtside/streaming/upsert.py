@@ -35,6 +35,7 @@ class KeyedUpsertSink:
         self.keys = list(keys)
         self.order_col = order_col
         self.buckets = buckets
+        self.checked = False
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -55,9 +56,11 @@ class KeyedUpsertSink:
             return
         existing = self.read(spark)
         rows = incoming
-        if existing is not None and existing.where(F.col(BUCKET) >= self.buckets).limit(1).count():
-            # Rows bucketed by a larger count would leave a key in two buckets.
-            raise ValueError(f"{self.path} was written with more than {self.buckets} buckets")
+        if existing is not None and not self.checked:
+            # Rows bucketed by another count would leave a key in two buckets.
+            if not existing.where(F.col(BUCKET) != self.bucket_of()).isEmpty():
+                raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
+        self.checked = True
         if existing is not None:
             stored = existing.where(F.col(BUCKET).isin(touched)).withColumn("_incoming", F.lit(0))
             rows = stored.unionByName(incoming, allowMissingColumns=True)

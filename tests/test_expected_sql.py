@@ -57,6 +57,10 @@ CASES = {
     "game_index": (ingest.game_index, ino.GAME_INDEX_SQL),
     "expected_fetch_slices": (ingest.expected_fetch_slices, ino.EXPECTED_FETCH_SLICES_SQL),
     "pending_box_score_games": (ingest.pending_box_score_games, ino.PENDING_BOX_SCORE_GAMES_SQL),
+    "player_plus_minus_leaders": (leaderboards.player_plus_minus_leaders, lb.PLAYER_PLUS_MINUS_LEADERS_SQL),
+    "season_series_sweeps": (team_records.season_series_sweeps, tro.SEASON_SERIES_SWEEPS_SQL),
+    "back_to_back_fatigue": (team_records.back_to_back_fatigue, tro.BACK_TO_BACK_FATIGUE_SQL),
+    "pending_season_documents": (ingest.pending_season_documents, ino.PENDING_SEASON_DOCUMENTS_SQL),
     "directory_ids_by_final_year": (ingest.directory_ids_by_final_year, ino.DIRECTORY_IDS_BY_FINAL_YEAR_SQL),
     "player_rows_per_date": (quality.player_rows_per_date, qo.PLAYER_ROWS_PER_DATE_SQL),
     "detail_rows_per_season": (quality.detail_rows_per_season, qo.DETAIL_ROWS_PER_SEASON_SQL),
