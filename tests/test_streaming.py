@@ -68,7 +68,7 @@ def test_stream_matches_expected_after_restart(spark, name, size):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def test_upsert_sink_keeps_one_row_per_key_and_refuses_a_smaller_bucket_count(spark):
+def test_upsert_sink_keeps_one_row_per_key_and_refuses_another_bucket_count(spark):
     from courtside.streaming.upsert import KeyedUpsertSink
 
     path = os.path.join(tempfile.mkdtemp(prefix="courtside-sink-"), "target")
@@ -79,5 +79,13 @@ def test_upsert_sink_keeps_one_row_per_key_and_refuses_a_smaller_bucket_count(sp
     KeyedUpsertSink(path, ["k"], "ts", buckets=16)(newer, 1)
     got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, 11), (2, 20)]
-    with pytest.raises(ValueError):
-        KeyedUpsertSink(path, ["k"], "ts", buckets=2)(newer, 2)
+    for buckets in (2, 32):
+        with pytest.raises(ValueError, match="buckets"):
+            KeyedUpsertSink(path, ["k"], "ts", buckets=buckets)(newer, 2)
+
+
+def test_delays_count_fractions_of_a_second(spark):
+    from courtside.streaming.jobs import DAY_MICROS, _delay_micros
+
+    times = spark.sql("SELECT DATE'2024-01-01' AS d, explode(array(TIMESTAMP'2024-01-04 00:00:00Z', TIMESTAMP'2024-01-04 00:00:00.5Z')) AS t")
+    assert [r[0] for r in times.select(_delay_micros("t", "d") > 3 * DAY_MICROS).collect()] == [False, True]
