@@ -31,6 +31,18 @@ def detail_rows_per_season(details: DataFrame) -> DataFrame:
     return keys.groupBy("SEASON_YEAR").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
+def key_tests(df: DataFrame, column: str) -> DataFrame:
+    """Two rows on a key column: how many values repeat ('unique') and how many rows have none ('not_null')."""
+    values = df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    missing = F.col("_value").isNull()
+    counts = values.agg(
+        F.count_if(~missing & (F.col("_rows") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).cast("bigint").alias("not_null"),
+    )
+    tests = counts.select(F.expr("stack(2, 'unique', `unique`, 'not_null', not_null) AS (test, failures)"))
+    return tests.select(F.lit(column).alias("column_name"), "test", "failures", (F.col("failures") == 0).alias("passed"))
+
+
 def duplicate_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Non-NULL key values occurring on more than one row -> cols, count."""
     return (

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from courtside.operators import leaderboards as lb
 from courtside.operators import player_form as pf
 from courtside.operators import quality
 from courtside.operators import team_records as tr
-from courtside.session import tables_root
+from courtside.session import checkpoint_root, tables_root
 from courtside.sources import sinks, tables
 
 
@@ -79,14 +80,53 @@ def model_catalog(spark: SparkSession) -> list[Model]:
         Model("milestone_seasons", "view", ("player_rows",), lambda m: lb.milestone_seasons(m["player_rows"])),
         Model("opening_win_streaks", "view", ("team_rows",), lambda m: tr.opening_win_streaks(m["team_rows"])),
         Model("seed_ids", "table", (), lambda m: _seed_ids(spark)),
-        Model("seed_ids_filtered", "view", ("seed_ids",), lambda m: m["seed_ids"].where(F.col("id") == 1)),
+        Model("filter_seed", "view", ("seed_ids",), lambda m: m["seed_ids"].where(F.col("id") == 1)),
     ]
     return models
 
 
+#: Key column of each model that must be unique and never NULL.
+KEY_COLUMNS = {
+    "career_points_leaders": "id",
+    "career_assists_leaders": "id",
+    "career_rebounds_leaders": "id",
+    "career_blocks_leaders": "id",
+    "career_steals_leaders": "id",
+    "career_threes_leaders": "id",
+    "career_minutes_leaders": "id",
+    "career_triple_doubles": "id",
+    "five_three_games": "player_id",
+    "finals_threes_bos": "PLAYER_ID",
+    "playoff_triple_double_club": "name",
+    "finals_dates": "SEASON_ID",
+    "finals_matchups": "season_id",
+    "seed_ids": "id",
+    "filter_seed": "id",
+}
+
+
+def data_tests(built: dict[str, DataFrame]) -> DataFrame:
+    """Uniqueness and not-null results of every model's key column, passed or not."""
+    results = [quality.key_tests(built[name], column).withColumn("model", F.lit(name)) for name, column in KEY_COLUMNS.items()]
+    return reduce(DataFrame.unionByName, results).select("model", "column_name", "test", "failures", "passed")
+
+
+def model_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Run the data tests on models built from the current rows, without publishing these."""
+    built = {
+        "player_rows": current_player_rows(tables.player_game_logs(spark, root)),
+        "team_rows": current_team_rows(tables.team_game_logs(spark, root)),
+    }
+    for model in model_catalog(spark):
+        if model.name in KEY_COLUMNS or model.name == "finals_player_rows":
+            built[model.name] = model.build(built)
+    return data_tests(built)
+
+
 def publish(spark: SparkSession, root: str, location: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Build and publish every model; returns (manifest, data-test results of the seed models)."""
+    """Build and publish every model; returns (manifest, results of the data tests)."""
     base = location or f"{tables_root(spark, root)}/models"
+    checkpoint_root(spark)
     # Current rows feed every model; they are cached while the tables are
     # written and released at the end (views recompute from the logs).
     player_rows = current_player_rows(tables.player_game_logs(spark, root)).persist()
@@ -107,18 +147,13 @@ def publish(spark: SparkSession, root: str, location: str | None = None) -> tupl
         df.createOrReplaceTempView(model.name)
         built[model.name] = spark.table(model.name)
         manifest.append((order, model.name, model.kind, ",".join(model.depends_on), path))
-    checks = []
-    for name in ("seed_ids", "seed_ids_filtered"):
-        df = built[name]
-        checks.append((name, "unique", quality.duplicate_keys(df, ["id"]).count()))
-        checks.append((name, "not_null", df.where(F.col("id").isNull()).count()))
+    checks = data_tests(built).checkpoint()
     player_rows.unpersist()
     team_rows.unpersist()
     manifest_df = spark.createDataFrame(
         manifest, "build_order int, model string, kind string, depends_on string, location string"
     )
-    checks_df = spark.createDataFrame(checks, "model string, test string, failures bigint")
-    return manifest_df, checks_df
+    return manifest_df, checks
 
 
 def publish_models(spark: SparkSession, root: str) -> DataFrame:

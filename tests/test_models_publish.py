@@ -26,4 +26,11 @@ def test_publish_builds_all_models_in_dependency_order(spark):
     failures = {(r.model, r.test): r.failures for r in checks.collect()}
     assert failures[("seed_ids", "not_null")] == 1
     assert failures[("seed_ids", "unique")] == 0
-    assert failures[("seed_ids_filtered", "not_null")] == 0
+    assert failures[("filter_seed", "not_null")] == 0
+
+
+def test_data_tests_report_every_key_column(spark):
+    found = {(r.model, r.test): (r.failures, r.passed) for r in models.model_data_tests(spark, data_root("sf0.01")).collect()}
+    assert len(found) == 2 * len(models.KEY_COLUMNS)
+    assert found["seed_ids", "not_null"] == (1, False) and found["seed_ids", "unique"] == (0, True)
+    assert all(passed for (model, _), (_, passed) in found.items() if model.startswith(("career", "finals", "filter")))
