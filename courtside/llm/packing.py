@@ -22,7 +22,7 @@ from courtside.sources.tables import read_table
 #: Cost in padding tokens of a cut after a sentence, and of one within a sentence.
 SENTENCE_CUT = 2
 INNER_CUT = 8
-STREAM_BYTES = 1 << 24
+STREAM_BYTES = 1 << 22
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> np.ndarray:
