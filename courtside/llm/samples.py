@@ -20,6 +20,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         ids.where("label = 0").orderBy(order, "doc_id").limit(per_class)
     )
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    found = texts.join(F.broadcast(chosen.distinct()), "doc_id").toPandas()  # at most 2 x per_class ids
+    found = texts.join(F.broadcast(chosen.distinct()), "doc_id").toArrow().to_pandas()  # at most 2 x per_class ids
     found = found.drop_duplicates().sort_values(["doc_id", "label", "text"], ignore_index=True)
     return found.sample(frac=1, random_state=7, ignore_index=True)[["text", "label"]].head(2 * per_class)

@@ -28,7 +28,7 @@ def fit_topics(docs: DataFrame, topics: int = 8, sample: int = 2000, max_bytes:
     order = F.xxhash64("doc_id")
     short = docs.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes))
     chosen = short.orderBy(order, "doc_id").limit(sample).select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes)).join(F.broadcast(chosen), "doc_id").toPandas()
+    texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes)).join(F.broadcast(chosen), "doc_id").toArrow().to_pandas()
     texts = texts.sort_values(["doc_id", "text"]).head(sample)
     if texts.empty:
         return np.zeros((1, FEATURES))
