@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm.mixing import mixed_documents
 from courtside.llm.quality_classifier import document_quality, fit_quality, with_quality
+from courtside.llm.topics import _usage, fit_topics, topic_and_words
 from courtside.llm.toxicity import document_severity, fit_severity, with_severity
 from courtside.sources.tables import read_table
 from tests.conftest import data_root
@@ -72,3 +75,22 @@ def test_samples_meet_target_shares(spark):
 def test_mixing_odd_documents(spark):
     assert mixed_documents(documents(spark)).count() == len(texts())
     assert mixed_documents(documents(spark).limit(0)).count() == 0
+
+
+def test_topics_are_fitted_on_all_whole_texts(spark):
+    """Each text has one word, so a topic's centre tells how many of its texts have which word."""
+    words = [f"w{i % 12}" for i in range(2400)]
+    long = [" ".join([f"long{i % 3}"] * 5000) for i in range(6)]
+    docs = documents(spark, words + long)
+    centres = fit_topics(docs, topics=4)
+    assert len(centres) == 4
+    topics = {r.text: r.topic for r in docs.select("text", topic_and_words(centres)["topic"].alias("topic")).distinct().collect()}
+    for topic, centre in enumerate(centres):
+        texts_of = [text for text in words + long if topics[text] == topic]
+        slots = _usage(pa.array(texts_of, pa.string()))[0].sum(axis=0)
+        assert np.allclose(centre, slots / np.linalg.norm(slots), atol=1e-6)
+
+
+def test_topics_of_long_texts_only(spark):
+    docs = documents(spark, [" ".join(prose(i % 2, 9000, 300 + 300 * (i % 2))) for i in range(6)])
+    assert len(fit_topics(docs, topics=2)) == 2
