@@ -42,8 +42,8 @@ def fingerprint(text: bytes, first: np.ndarray, last: np.ndarray, shingle: int)
     return int.from_bytes(np.packbits(2 * ones > len(starts)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and the SimHash of each whole text, as a signed long ``print``.
+def fingerprints(docs: DataFrame, shingle: int = 4, coded: bool = False) -> DataFrame:
+    """``doc_id`` and the SimHash of each whole text, as a signed long ``print``; if ``coded``, a hash ``code`` of the text too.
 
     A-Z are lower-cased, shingles are ``shingle`` consecutive words joined by
     one space (the whole text if it has fewer), and a bit is set if over half
@@ -64,9 +64,11 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
             out = np.array(
                 [fingerprint(joined, first[a:b], last[a:b], shingle) for a, b in zip(words.bounds, words.bounds[1:])], np.uint64
             )
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(out.view(np.int64))], ["doc_id", "print"])
+            columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "print": pa.array(out.view(np.int64))}
+            yield pa.RecordBatch.from_pydict(columns | ({"code": batch.column("code")} if coded else {}))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, print long")
+    code = [F.xxhash64("text").alias("code")] if coded else []
+    return docs.select("doc_id", "text", *code).mapInArrow(run, "doc_id long, print long" + ", code long" * coded)
 
 
 def near_pairs(values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +207,15 @@ def near_links(prints: DataFrame, distance: int = 4, tile: int = TILE) -> DataFr
     return cells.mapInArrow(run, "a long, b long").distinct()
 
 
+def _grouped(prints: DataFrame, distance: int) -> DataFrame:
+    """Add to fingerprints the ``root`` of their group, and its ``component_id``."""
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    groups = connected_components(near_links(first, distance)).withColumnRenamed("node", "print")
+    first = first.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    lowest = first.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(first.join(lowest, "root").select("print", "root", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row per document with its fingerprint and its group of near duplicates.
 
@@ -215,24 +226,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     group without any id has a null ``component_id``.
     """
     checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle).checkpoint()
-    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(near_links(first, distance)).withColumnRenamed("node", "print")
-    first = first.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    lowest = first.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = first.join(lowest, "root").select("print", "component_id")
-    return prints.join(members, "print").select(
+    return _grouped(fingerprints(docs, shingle).checkpoint(), distance).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents less all but the first (smallest ``doc_id``) of each group of near duplicates.
+    """The documents less all but the first of each group of near duplicates.
 
-    Rows with a null ``doc_id`` can't be told apart and stay.
+    The first row has the smallest ``doc_id``, and among rows that share it the
+    smallest hash of the text. Of several rows with the same id and text one
+    stays. Different texts under one id are judged apart: a unique one stays
+    if another is a copy. Rows with a null ``doc_id`` can't be told apart and
+    stay.
     """
-    copies = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    checkpoint_root(docs.sparkSession)
+    rows = _grouped(fingerprints(docs, shingle, coded=True).checkpoint(), distance)
+    heads = rows.where("doc_id = component_id").groupBy("root", "doc_id", "code").agg(F.count("*").alias("n"))
+    several = heads.groupBy("root").agg(F.min("code").alias("best"), F.sum("n").alias("total")).where("total > 1")
+    repeated = heads.join(several, "root").select("doc_id", "code", (F.col("code") == F.col("best")).alias("stays"), "n")
+    copies = rows.where("doc_id <> component_id").select("doc_id", "code", F.lit(False).alias("stays"))
+    # Rows that are there several times leave with the copies, and one of each comes back.
+    gone = copies.union(repeated.where("not stays or n > 1").select("doc_id", "code", "stays")).checkpoint()
+    keyed = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("code"))
+    once = keyed.join(gone.where("stays"), ["doc_id", "code"], "left_semi").dropDuplicates(["doc_id", "code"])
+    return keyed.join(gone, ["doc_id", "code"], "left_anti").unionByName(once).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

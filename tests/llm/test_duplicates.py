@@ -12,7 +12,7 @@ from courtside.llm.components import connected_components
 from courtside.llm.simhash_dedup import near_duplicates, near_links, without_near_duplicates
 from courtside.llm.substring_dedup import cut_repeats
 from courtside.llm.suffix_dedup import repeated_passages
-from tests.llm.samples import WORD, covered_words, documents, texts
+from tests.llm.samples import WORD, covered_words, documents, prose, texts
 
 
 def fingerprint(text: str | None) -> int:
@@ -75,6 +75,13 @@ def test_repeated_passages_are_listed(spark):
     assert {tuple(r) for r in repeated_passages(documents(spark)).collect()} == expected
 
 
+def test_near_duplicates_under_repeated_ids(spark):
+    one, two, three = (" ".join(prose(seed, 80)) for seed in (21, 22, 23))
+    rows = [(1, one), (1, one), (1, one), (2, two), (3, two), (3, three), (4, three.replace("w", "W")), (5, None), (None, one)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, three), (5, None), (None, one)], key=str)
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, cut_repeats, repeated_passages])
 def test_empty_tables_and_rows_without_ids(spark, operator):
     docs = documents(spark)
