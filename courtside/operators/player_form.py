@@ -222,3 +222,36 @@ PERIOD_PODIUM_SQL = (
         "NULL",
     )
 )
+
+
+def teammate_pair_records(rows: DataFrame) -> DataFrame:
+    """Games and wins together of every two players who played for one team in the same game.
+
+    Pairs are made within a team's line-up of one game, so their number follows
+    the size of line-ups, and they are summed before they are shuffled.
+    """
+    played = rows.where("PLAYER_ID IS NOT NULL AND TEAM_ID IS NOT NULL AND MIN > 0")
+    member = F.struct(F.col("PLAYER_ID").alias("id"), F.coalesce(F.col("WL") == "W", F.lit(False)).alias("won"), F.col("GAME_DATE").alias("day"))
+    lineups = played.groupBy("GAME_ID", "TEAM_ID").agg(F.array_sort(F.collect_list(member)).alias("_players"))
+    pairs = F.expr(
+        "flatten(transform(_players, (a, i) -> transform(slice(_players, i + 2, size(_players)), b -> struct("
+        "a.id AS player_a, b.id AS player_b, a.won OR b.won AS won, least(a.day, b.day) AS first, greatest(a.day, b.day) AS last))))"
+    )
+    return (
+        lineups.select(F.inline(pairs))
+        .groupBy("player_a", "player_b")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if("won").alias("wins"),
+            F.min("first").alias("first_game"),
+            F.max("last").alias("last_game"),
+        )
+    )
+
+
+TEAMMATE_PAIR_RECORDS_SQL = f"""
+WITH p AS (SELECT * FROM ({CURRENT_PLAYER_ROWS_SQL}) WHERE PLAYER_ID IS NOT NULL AND TEAM_ID IS NOT NULL AND MIN > 0)
+SELECT a.PLAYER_ID AS player_a, b.PLAYER_ID AS player_b, count(*) AS games,
+  count(*) FILTER (WHERE a.WL = 'W' OR b.WL = 'W') AS wins, min(a.GAME_DATE) AS first_game, max(a.GAME_DATE) AS last_game
+FROM p a JOIN p b ON a.GAME_ID = b.GAME_ID AND a.TEAM_ID = b.TEAM_ID AND a.PLAYER_ID < b.PLAYER_ID GROUP BY ALL
+"""

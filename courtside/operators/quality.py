@@ -152,6 +152,37 @@ def box_score_completeness(team_logs: DataFrame, docs: DataFrame, since: str = B
     )
 
 
+COMPARED_FIELDS = (
+    "PTS", "REB", "OREB", "DREB", "AST", "STL", "BLK", "TOV", "PF", "FGM", "FGA", "FG3M", "FG3A", "FTM", "FTA", "PLUS_MINUS",
+)
+
+
+def detail_value_mismatches(player_rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Every field in which a detail-log row disagrees with the current game-log row of the same player and game.
+
+    ``hidden`` marks those of dates on which both hold the same number of rows,
+    so that a comparison of counts finds nothing to repair.
+    """
+    details = details.dropDuplicates(["GAME_ID", "PLAYER_ID"])
+    day = F.substring_index("GAME_DATE", "T", 1).try_cast("date").alias("GAME_DATE")
+    logged = rows_per_date(player_rows).withColumnRenamed("rows", "_logged")
+    dates = logged.join(details.groupBy(day).agg(F.count(F.lit(1)).alias("_detailed")), "GAME_DATE")
+    dates = dates.select("GAME_DATE", (F.col("_logged") == F.col("_detailed")).alias("hidden"))
+
+    def values(name: str) -> F.Column:
+        return F.struct(*[F.col(c).cast("bigint").alias(c) for c in COMPARED_FIELDS]).alias(name)
+
+    both = player_rows.select("GAME_DATE", "GAME_ID", "PLAYER_ID", values("_log")).join(
+        details.select("GAME_ID", "PLAYER_ID", values("_detail")), ["GAME_ID", "PLAYER_ID"]
+    )
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"_log.{c}").alias("log_value"), F.col(f"_detail.{c}").alias("detail_value")) for c in COMPARED_FIELDS])
+    differing = both.where(~F.col("_log").eqNullSafe(F.col("_detail"))).select("GAME_DATE", "GAME_ID", "PLAYER_ID", F.inline(pairs))
+    found = differing.where(~F.col("log_value").eqNullSafe(F.col("detail_value"))).join(dates, "GAME_DATE", "left")
+    return found.select(
+        "GAME_DATE", "GAME_ID", "PLAYER_ID", "field", "log_value", "detail_value", F.coalesce("hidden", F.lit(False)).alias("hidden")
+    )
+
+
 # Expected results as DuckDB SQL over the landed tables.
 
 PLAYER_ROWS_PER_DATE_SQL = f"""
@@ -222,3 +253,13 @@ SELECT count(*) = 0 AS passed, CAST(count(*) AS BIGINT) AS missing_games,
        (SELECT GAME_DATE FROM m ORDER BY GAME_DATE, GAME_ID LIMIT 1) AS first_game_date
 FROM m
 """
+
+DETAIL_VALUE_MISMATCHES_SQL = f"""
+WITH l AS ({CURRENT_PLAYER_ROWS_SQL}),
+d AS (SELECT * REPLACE (TRY_CAST(split_part(GAME_DATE, 'T', 1) AS DATE) AS GAME_DATE) FROM player_detail_logs
+      QUALIFY row_number() OVER (PARTITION BY GAME_ID, PLAYER_ID) = 1)
+{" UNION ALL ".join(f"""
+SELECT l.GAME_DATE, l.GAME_ID, l.PLAYER_ID, '{c}' AS field, l.{c}::BIGINT AS log_value, d.{c}::BIGINT AS detail_value,
+  (SELECT count(*) FROM l x WHERE x.GAME_DATE = l.GAME_DATE) = (SELECT count(*) FROM d x WHERE x.GAME_DATE = l.GAME_DATE) AS hidden
+FROM l JOIN d USING (GAME_ID, PLAYER_ID) WHERE l.{c} IS DISTINCT FROM d.{c}""" for c in COMPARED_FIELDS)}
+"""

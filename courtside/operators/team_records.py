@@ -9,7 +9,7 @@ the fixed franchise list and time span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.latest import CURRENT_TEAM_ROWS_SQL
@@ -329,3 +329,40 @@ SELECT SEASON_ID, TEAM_ID, count(*) AS games, count(CASE WHEN winner_id = TEAM_I
        count(CASE WHEN winner_id = TEAM_ID THEN 1 END) / count(*) AS win_rate
 FROM g JOIN one USING (GAME_ID) GROUP BY SEASON_ID, TEAM_ID
 """
+
+
+def team_identity_history(team_rows: DataFrame) -> DataFrame:
+    """The periods in which each franchise played under one name and abbreviation.
+
+    A day on which a franchise has a single identity is one row before periods
+    are formed, so what a franchise brings together is bounded by the calendar.
+    """
+    identity = F.struct("TEAM_NAME", "TEAM_ABBREVIATION")
+    rows = team_rows.where("TEAM_ID IS NOT NULL AND TEAM_NAME IS NOT NULL AND TEAM_ABBREVIATION IS NOT NULL")
+    games = rows.select("TEAM_ID", "GAME_DATE", "GAME_ID", identity.alias("_who"))
+    days = games.groupBy("TEAM_ID", "GAME_DATE").agg(F.min("_who").alias("_who"), F.max("_who").alias("_other"), F.count(F.lit(1)).alias("games"))
+    plain = days.where("_who = _other").select("TEAM_ID", "GAME_DATE", F.lit("").alias("GAME_ID"), "_who", "games")
+    mixed = games.join(days.where("_who <> _other").select("TEAM_ID", "GAME_DATE"), ["TEAM_ID", "GAME_DATE"], "left_semi")
+    steps = plain.union(mixed.select("TEAM_ID", "GAME_DATE", "GAME_ID", "_who", F.lit(1).cast("bigint")))
+    order = Window.partitionBy("TEAM_ID").orderBy("GAME_DATE", "GAME_ID")
+    begins = F.coalesce(F.col("_who") != F.lag("_who").over(order), F.lit(True)).cast("bigint")
+    numbered = steps.withColumn("_begins", begins).withColumn("period", F.sum("_begins").over(order))
+    periods = numbered.groupBy("TEAM_ID", "period", "_who").agg(
+        F.min("GAME_DATE").alias("valid_from"), F.max("GAME_DATE").alias("_last"), F.sum("games").alias("games")
+    )
+    followed = F.lead("period").over(Window.partitionBy("TEAM_ID").orderBy("period")).isNotNull()
+    return periods.select(
+        "TEAM_ID", "period", "_who.TEAM_NAME", "_who.TEAM_ABBREVIATION", "valid_from", F.when(followed, F.col("_last")).alias("valid_to"), "games"
+    )
+
+
+TEAM_IDENTITY_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, (TEAM_NAME, TEAM_ABBREVIATION) IS DISTINCT FROM lag((TEAM_NAME, TEAM_ABBREVIATION)) OVER w AS begins
+  FROM ({CURRENT_TEAM_ROWS_SQL}) WHERE TEAM_ID IS NOT NULL AND TEAM_NAME IS NOT NULL AND TEAM_ABBREVIATION IS NOT NULL
+  WINDOW w AS (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID)
+),
+p AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY TEAM_ID ORDER BY GAME_DATE, GAME_ID) AS period FROM r),
+g AS (SELECT TEAM_ID, period, TEAM_NAME, TEAM_ABBREVIATION, min(GAME_DATE) AS valid_from, max(GAME_DATE) AS last_day, count(*) AS games FROM p GROUP BY ALL)
+SELECT * EXCLUDE (last_day, games), CASE WHEN lead(period) OVER (PARTITION BY TEAM_ID ORDER BY period) > 0 THEN last_day END AS valid_to, games FROM g
+"""

@@ -64,7 +64,8 @@ def load_player_directory(spark: SparkSession, root: str) -> DataFrame:
     return load_player_directory_table(spark, root).table
 
 
-def _game_log_rows(staged: DataFrame, schema: T.StructType, key_rows) -> tuple[DataFrame, DataFrame]:
+def game_log_rows(staged: DataFrame, schema: T.StructType, key_rows) -> tuple[DataFrame, DataFrame]:
+    """The current rows as their table holds them, and what in the staged ones doesn't fit it."""
     # All staged rows must fit, also those that a later fetch replaces.
     _, violations = sinks.conform(staged.drop("_FETCHED_AT"), schema, schemas.GAME_LOG_REQUIRED)
     typed, _ = sinks.conform(key_rows(staged).drop("_FETCHED_AT"), schema, schemas.GAME_LOG_REQUIRED)
@@ -72,7 +73,7 @@ def _game_log_rows(staged: DataFrame, schema: T.StructType, key_rows) -> tuple[D
 
 
 def _backfill(spark: SparkSession, staged: DataFrame, schema: T.StructType, key_rows, path: str, keys) -> DataFrame:
-    rows, violations = _game_log_rows(staged, schema, key_rows)
+    rows, violations = game_log_rows(staged, schema, key_rows)
     sinks.require_valid(violations, "game-log backfill")
     sinks.replace_table(rows, path, "GAME_DATE", keys)
     return sinks.read_partitioned(spark, path, _with_era(schema))
@@ -152,8 +153,8 @@ def sync_box_scores(
 
     Games without a document are reported (earliest first) and not loaded;
     with ``require_complete`` the first such game stops the load before
-    anything is written. Dates with an invalid chosen document are quarantined;
-    only dates whose staged and loaded counts differ are rewritten. Both
+    anything is written. Dates with an invalid chosen document are quarantined
+    and have no rows in the table; of the others, only dates whose staged and loaded counts differ are rewritten. Both
     reports are stored beside the table, as ``<table>_missing_games`` and
     ``<table>_quarantined``. Only the list of changed dates reaches the driver.
     """
@@ -180,6 +181,9 @@ def sync_box_scores(
     dates = staged.select("GAME_DATE")
     plan = bx.sync_plan(dates, staged, loaded)
     changed = [r.GAME_DATE for r in plan.where(F.col("action") != "skip").select("GAME_DATE").collect()]
+    rejected = quarantined.select("GAME_DATE").distinct().join(loaded, "GAME_DATE", "left_semi").collect()
+    if rejected:  # rows of an older document would stand for the invalid one
+        sinks.delete_dates(spark, path, schema, "_GAME_DATE", [r.GAME_DATE for r in rejected])
     if changed:
         todo = spark.createDataFrame([(d,) for d in changed], "_GAME_DATE date")
         rows = records.join(F.broadcast(todo), "_GAME_DATE", "left_semi").select(*schema.names)
@@ -236,6 +240,17 @@ class DetailRepair:
     held_back_dates: list
 
 
+def staged_details(details: DataFrame) -> DataFrame:
+    """Detail logs as their table holds them: repeated rows once, dated by the text before the clock time."""
+    rows = (
+        details.dropDuplicates(["GAME_ID", "PLAYER_ID"])
+        .withColumn("_SEASON_TYPE", F.col("season_type"))
+        .withColumn("_GAME_DATE", F.substring_index("GAME_DATE", "T", 1).try_cast("date"))
+        .drop("season", "season_type")
+    )
+    return rows.withColumn("era", F.when(F.year("_GAME_DATE") < 2000, "B2000").otherwise("A2000"))
+
+
 def repair_player_details(spark: SparkSession, root: str, location: str | None = None) -> DetailRepair:
     """Load staged detail logs and reload only the dates whose counts disagree.
 
@@ -246,13 +261,7 @@ def repair_player_details(spark: SparkSession, root: str, location: str | None =
     """
     path = _location(spark, root, PLAYER_DETAILS_TABLE, location)
     details = tables.player_detail_logs(spark, root)
-    staged_rows = (
-        details.dropDuplicates(["GAME_ID", "PLAYER_ID"])
-        .withColumn("_SEASON_TYPE", F.col("season_type"))
-        .withColumn("_GAME_DATE", F.to_date(F.substring_index("GAME_DATE", "T", 1)))
-        .drop("season", "season_type")
-    )
-    staged_rows = staged_rows.withColumn("era", F.when(F.year("_GAME_DATE") < 2000, "B2000").otherwise("A2000"))
+    staged_rows = staged_details(details)
     schema = staged_rows.schema
     expected = quality.rows_per_date(current_player_rows(tables.player_game_logs(spark, root))).withColumnRenamed(
         "rows", "expected"

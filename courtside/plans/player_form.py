@@ -36,3 +36,8 @@ def rookie_playoff_points(spark: SparkSession, root: str, since: str = "42000",
 def period_podium(spark: SparkSession, root: str, start: str = "2021-01-20", end: str = "2025-01-20") -> DataFrame:
     """Top three regular-season names in a date range for five statistics."""
     return pf.period_podium(_current(spark, root), start, end)
+
+
+def teammate_pair_records(spark: SparkSession, root: str) -> DataFrame:
+    """Games and wins together of every pair of teammates."""
+    return pf.teammate_pair_records(_current(spark, root))

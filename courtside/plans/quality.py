@@ -62,3 +62,8 @@ def directory_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def box_score_completeness_check(spark: SparkSession, root: str) -> DataFrame:
     """Gate: every indexed game since 1996-10-01 has a landed document."""
     return quality.box_score_completeness(tables.team_game_logs(spark, root), tables.box_score_docs(spark, root))
+
+
+def detail_value_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the detail logs that disagree with the current game logs."""
+    return quality.detail_value_mismatches(current_player_rows(tables.player_game_logs(spark, root)), tables.player_detail_logs(spark, root))

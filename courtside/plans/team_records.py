@@ -46,3 +46,8 @@ def season_series_sweeps(spark: SparkSession, root: str) -> DataFrame:
 def back_to_back_fatigue(spark: SparkSession, root: str) -> DataFrame:
     """Win rates of teams on the second of two game days in a row, against rested opponents."""
     return tr.back_to_back_fatigue(_teams(spark, root))
+
+
+def team_identity_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each franchise played under one name and abbreviation."""
+    return tr.team_identity_history(_teams(spark, root))

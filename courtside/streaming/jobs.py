@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from courtside.functions.latest import CURRENT_PLAYER_ROWS_SQL, FETCHED_AT, PLAYER_KEY
 from courtside.session import checkpoint_root, qualified, tables_root
 from courtside.sources import tables
+from courtside.sources.payloads import json_value
 from courtside.sources.sinks import read_partitioned_or_empty
 from courtside.streaming.sources import stream_table
 from courtside.streaming.upsert import KeyedUpsertSink
@@ -152,7 +153,7 @@ def box_score_latest(spark: SparkSession, root: str, max_files_per_trigger: int
     s = stream_table(spark, root, tables.BOX_SCORE_DOCS, schema, max_files_per_trigger)
     agg = s.groupBy("game_id").agg(
         F.max_by(
-            F.struct("game_date", "fetched_at", F.try_parse_json("body").isNotNull().alias("valid_json")),
+            F.struct("game_date", "fetched_at", (F.size(json_value()) > 0).alias("valid_json")),
             F.col("fetched_at"),
         ).alias("_l"),
         F.count(F.lit(1)).alias("fetches"),

@@ -60,6 +60,9 @@ CASES = {
     "player_plus_minus_leaders": (leaderboards.player_plus_minus_leaders, lb.PLAYER_PLUS_MINUS_LEADERS_SQL),
     "season_series_sweeps": (team_records.season_series_sweeps, tro.SEASON_SERIES_SWEEPS_SQL),
     "back_to_back_fatigue": (team_records.back_to_back_fatigue, tro.BACK_TO_BACK_FATIGUE_SQL),
+    "team_identity_history": (team_records.team_identity_history, tro.TEAM_IDENTITY_HISTORY_SQL),
+    "teammate_pair_records": (player_form.teammate_pair_records, pfo.TEAMMATE_PAIR_RECORDS_SQL),
+    "detail_value_mismatches": (quality.detail_value_mismatches, qo.DETAIL_VALUE_MISMATCHES_SQL),
     "pending_season_documents": (ingest.pending_season_documents, ino.PENDING_SEASON_DOCUMENTS_SQL),
     "directory_ids_by_final_year": (ingest.directory_ids_by_final_year, ino.DIRECTORY_IDS_BY_FINAL_YEAR_SQL),
     "player_rows_per_date": (quality.player_rows_per_date, qo.PLAYER_ROWS_PER_DATE_SQL),
