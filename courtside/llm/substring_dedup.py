@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from courtside.llm.numbering import numbered
 from courtside.llm.shared_words import bucket_count, copied_windows, covered, exchange, join_key, runs, whole_rows, with_texts
 from courtside.llm.words import pieces, split, window_hashes, within, word_hashes
 from courtside.sources.tables import read_table
@@ -54,17 +55,34 @@ def block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
     return exchange(known, rows, hit, buckets, 4)
 
 
-def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def text_numbers(docs: DataFrame) -> DataFrame | None:
+    """If some ``doc_id`` has several texts: ``id``, ``mark`` (a hash of the text) and a ``number`` for each, in order of these."""
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark")).where("id IS NOT NULL")
+    if texts.groupBy("id").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a <> b").isEmpty():
+        return None
+    known = numbered(texts.distinct().withColumn("all", F.lit(0)), "all", ["id", "mark"])
+    return known.select("id", "mark", F.col("place").alias("number"))
+
+
+def cut_repeats(docs: DataFrame, window: int = 50, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
     """The documents without the words that lie in a repeated passage.
 
     A word goes if a run of ``window`` words around it also occurs in a
     document with a smaller ``doc_id``; all passages are judged on the input.
     The white space before a cut stays, so the other words stay apart. Columns
-    are those of ``docs``, and ``n_words`` and ``n_removed`` count the words
-    before the cut and those cut. Null texts and rows with a null ``doc_id``
-    stay as they are; rows with one ``doc_id`` count as one document and don't
-    repeat each other.
+    are those of ``docs``, and the two named by ``counts`` count the words
+    before the cut and those cut; they replace columns of that name. Null texts
+    and rows with a null ``doc_id`` stay as they are. Rows with the same
+    ``doc_id`` and text are one document and don't repeat each other; different
+    texts with one ``doc_id`` are documents of their own, in order of a hash.
     """
+    numbers = text_numbers(docs)
+    if numbers is not None:
+        held = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("held"), F.xxhash64("text").alias("mark"))
+        apart = held.join(numbers, (held["held.doc_id"] == numbers["id"]) & (held["mark"] == numbers["mark"]), "left")
+        found = cut_repeats(apart.select(F.col("number").alias("doc_id"), F.col("held.text").alias("text"), "held"), window, counts)
+        own = [(F.col("text") if c == "text" else F.col("held")[c]).alias(c) for c in docs.columns if c not in counts]
+        return found.select(*own, *counts)
     block = window // 2
     buckets = bucket_count(docs)
     copies = copied_windows(docs, block_hits(docs, block, buckets), block, window, buckets)
@@ -87,12 +105,13 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 kept = pa.compute.if_else(texts.is_null(), None, kept)
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.bounds])
             row = piece.column("row")
-            columns = {field.name: row.field(i) for i, field in enumerate(row.type)}
-            columns |= {"text": kept.cast(pa.string()), "n_words": np.diff(words.bounds), "n_removed": removed}
+            columns = {field.name: row.field(i) for i, field in enumerate(row.type) if field.name not in counts}
+            columns |= {"text": kept.cast(pa.string())} | dict(zip(counts, (np.diff(words.bounds), removed)))
             yield pa.RecordBatch.from_pydict(columns)
 
-    kinds = [f for f in docs.schema if f.name not in ("n_words", "n_removed")]
-    schema = type(docs.schema)(kinds).add("n_words", "long").add("n_removed", "long")
+    schema = type(docs.schema)([f for f in docs.schema if f.name not in counts])
+    for name in counts:
+        schema = schema.add(name, "long")
     return joined.mapInArrow(cut, schema)
 
 

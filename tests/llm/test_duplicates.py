@@ -88,3 +88,27 @@ def test_empty_tables_and_rows_without_ids(spark, operator):
     assert operator(docs.limit(0)).count() == 0
     nameless = docs.selectExpr("cast(null as long) as doc_id", "text")
     assert operator(nameless).count() == (0 if operator is repeated_passages else len(texts()))
+
+
+def test_cut_keeps_texts_apart_that_share_an_id(spark):
+    shared, rows = prose(1, 60), [prose(i, 100, 9000) for i in (11, 12, 13)]
+    table = [
+        (1, 5, "first " + " ".join(shared), 0),
+        (2, 6, " ".join(rows[0]), 1),
+        (2, 7, " ".join(["own", *shared, "end"]), 2),
+        (2, 7, " ".join(["own", *shared, "end"]), 2),
+        (3, 8, " ".join(rows[1]), 3),
+        (None, 9, " ".join(shared), 4),
+    ]
+    docs = spark.createDataFrame(table, "doc_id long, n_words int, text string, n_removed string").repartition(3)
+    found = cut_repeats(docs, counts=("total", "gone"))
+    assert found.columns == ["doc_id", "n_words", "text", "n_removed", "total", "gone"]
+    got = sorted((r.n_words, r.doc_id, r.n_removed, r.total, r.gone, r.text) for r in found.collect())
+    cut = (7, 2, "2", 62, 60, "own end")
+    assert got == [(5, 1, "0", 61, 0, table[0][2]), (6, 2, "1", 100, 0, table[1][2]), cut, cut, (8, 3, "3", 100, 0, table[4][2]), (9, None, "4", 60, 0, table[5][2])]
+
+
+def test_counts_replace_columns_of_their_name(spark):
+    docs = spark.createDataFrame([("x", 1, "a b", "y")], "n_words string, doc_id long, text string, n_removed string")
+    found = cut_repeats(docs)
+    assert [tuple(r) for r in found.collect()] == [(1, "a b", 2, 0)] and found.columns == ["doc_id", "text", "n_words", "n_removed"]
