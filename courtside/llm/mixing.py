@@ -57,10 +57,10 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], share: float, rounds:
     return cells
 
 
-def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float = SAMPLE_SHARE) -> DataFrame:
+def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float = SAMPLE_SHARE, column: str = "mix") -> DataFrame:
     """Every document with its topic, number of words, probability and whether it is in the sample.
 
-    Adds a struct ``mix`` of ``topic``, ``n_words``, ``keep`` and ``sampled``
+    Adds a struct, named by ``column``, of ``topic``, ``n_words``, ``keep`` and ``sampled``
     to the columns of ``docs``. Margins are ``source``, ``lang`` and the
     topic; ``targets`` gives shares for some or all of them, the others are
     evened out a little. The draw is a hash of the id and the text: it is the
@@ -78,8 +78,8 @@ def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None
     same = [value.eqNullSafe(F.col(f"of_{name}")) for name, value in margins.items()]
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
     return rows.join(weights, same[0] & same[1] & same[2]).select(
-        *(F.col("row")[c].alias(c) for c in docs.columns if c != "mix"),
-        F.struct("mix.topic", "mix.n_words", "keep", (draw < F.col("keep")).alias("sampled")).alias("mix"),
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != column),
+        F.struct("mix.topic", "mix.n_words", "keep", (draw < F.col("keep")).alias("sampled")).alias(column),
     )
 
 
