@@ -15,12 +15,20 @@ from courtside.session import checkpoint_root
 from courtside.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the compression classifier, learnt from the labelled ones, does not reject."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     model = fit_quality(read_table(spark, sf_dir, "documents"), labels)
-    scored = with_quality(docs, model, column="quality_score")
-    return scored.where(scored["quality_score"] >= REJECT_BELOW).select(docs.columns)
+    score = unused(docs, "quality_score")
+    return with_quality(docs, model, column=score).where(F.col(score) >= REJECT_BELOW).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier one has; those with nothing left go."""
-    cut = cut_repeats(docs, window=50)
-    kept = cut.where("n_removed = 0 or n_removed < n_words")
+    words, removed = unused(docs, "words_before"), unused(docs, "words_removed")
+    cut = cut_repeats(docs, window=50, counts=(words, removed))
+    kept = cut.where((F.col(removed) == 0) | (F.col(removed) < F.col(words)))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(docs.columns)
@@ -39,8 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with evened-out shares of sources, languages and topics."""
-    mixed = mixed_documents(docs)
-    return mixed.where("mix.sampled").select(docs.columns)
+    mix = unused(docs, "mix")
+    return mixed_documents(docs, column=mix).where(F.col(mix)["sampled"]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
