@@ -1,11 +1,11 @@
 """Find phrases whose words stand together far more often than apart.
 
-Phrases are counted in three passes over the texts, each of which counts only
-what the one before left possible: words, then pairs of frequent words, then
-phrases of two to four words in which every pair is frequent. Between passes
-travels a filter of bits, whose size has a fixed bound. A bit that two phrases
-share lets a rare one through, which costs its counting and changes no result:
-the last pass sums the counts of the words themselves.
+Phrases are counted in passes over the texts, each of which counts only what
+the one before left possible: words, then pairs of frequent words, then longer
+phrases in which every pair is frequent. These passes count hashes. Between
+them travels a filter of bits, whose size has a fixed bound. Phrases that share
+a hash or a bit can let a rare one through, which costs its counting and
+changes no result: the last pass counts what is left by the words themselves.
 
 Within a task, words get ids by their frequency, and a pair of ids is a cell
 of a square table that is cut into tiles. A tile that many pairs fall into is
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -35,7 +36,10 @@ BITS_EACH = 16
 MOST_BITS = 1 << 28
 #: Bytes of text that are counted together.
 PIECE_BYTES = 1 << 23
+#: Words of text for each bucket of hashes.
+BUCKET_WORDS = 1 << 20
 NO_LANGUAGE = "und"
+NAMED = "lang string, phrase string, count long"
 
 #: What ends a piece of text, and what lies between words besides.
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -76,7 +80,7 @@ def read_words(texts: pa.Array, languages: pa.Array) -> Words:
     text = np.searchsorted(offsets, first, "right") - 1
     size = max(1, len(names.dictionary))
     codes = tongues.indices.to_numpy()[text].astype(np.int64) * size + names.indices.to_numpy()
-    known, codes = np.unique(codes, return_inverse=True)
+    codes, known = pd.factorize(codes)
     ids, order, counts = ranked(codes, len(known))
     known = known[order]
     breaks = np.concatenate([[0], np.cumsum(_BREAK[data])])
@@ -107,9 +111,9 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return (tile // width << TILE_BITS) | (cell >> TILE_BITS), (tile % width << TILE_BITS) | (cell & low), counts
 
 
-def name_hashes(words: Words) -> np.ndarray:
+def name_hashes(languages: pa.Array, names: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word and its language, the same in every task."""
-    data, ends = flat(joined(words.languages.cast(pa.large_string()), words.names, "\t"))
+    data, ends = flat(joined(languages.cast(pa.large_string()), names.cast(pa.large_string()), "\t"))
     return span_hashes(data, ends[:-1], ends[1:])
 
 
@@ -153,70 +157,123 @@ def in_texts(docs: DataFrame, count: Callable[[Words], Iterator[pa.RecordBatch]]
     return docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).mapInArrow(run, schema)
 
 
+def named(languages: pa.Array, names: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [languages.cast(pa.string()), names.cast(pa.string()), pa.array(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "count"])
+
+
 def word_counts(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``count`` and ``hash`` of the words that occur ``least`` times; a null phrase counts all words."""
+    """``lang``, ``phrase`` and ``count`` of the words that occur ``least`` times; a null phrase counts all words."""
 
     def count(words: Words) -> Iterator[pa.RecordBatch]:
         totals = pa.table({"lang": words.languages, "count": words.counts}).group_by("lang").aggregate([("count", "sum")]).combine_chunks()
-        yield batch(words.languages, words.names, words.counts, name_hashes(words))
-        yield batch(totals["lang"].chunk(0), pa.nulls(len(totals), pa.string()), totals["count_sum"].to_numpy(), np.zeros(len(totals), np.uint64))
-
-    def batch(languages: pa.Array, names: pa.Array, counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        columns = [languages.cast(pa.string()), names.cast(pa.string()), pa.array(counts, pa.int64()), pa.array(hashes.view(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "count", "hash"])
+        yield named(words.languages, words.names, words.counts)
+        yield named(totals["lang"].chunk(0), pa.nulls(len(totals), pa.string()), totals["count_sum"].to_numpy())
 
-    found = in_texts(docs, count, "lang string, phrase string, count long, hash long")
-    summed = found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"), F.first("hash").alias("hash"))
+    summed = in_texts(docs, count, NAMED).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return summed.where((F.col("count") >= least) | F.col("phrase").isNull()).checkpoint()
 
 
-def pair_filter(docs: DataFrame, frequent: np.ndarray, least: int) -> np.ndarray:
-    """A filter of the pairs that occur ``least`` times, of the words that the filter ``frequent`` lets through."""
-    held = docs.sparkSession.sparkContext.broadcast(frequent)
+def word_filter(words: DataFrame) -> np.ndarray:
+    """A filter of the words in ``phrase``."""
 
-    def count(words: Words) -> Iterator[pa.RecordBatch]:
-        hashes = name_hashes(words)
-        known = passes(held.value, hashes)[words.ids]
-        at = np.flatnonzero(words.runs_on[:-1] & known[:-1] & known[1:])
-        left, right, counts = count_pairs(words.ids[at], words.ids[at + 1])
-        pairs = pair_hashes(hashes[left], hashes[right]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts, pa.int64())], ["hash", "count"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = name_hashes(batch.column("lang"), batch.column("phrase")).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes)], ["hash"])
 
-    found = in_texts(docs, count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
-    return bit_filter(found.where(F.col("count") >= least).select("hash").checkpoint())
+    return bit_filter(words.select("lang", "phrase").mapInArrow(run, "hash long").checkpoint())
 
 
-def phrase_counts(docs: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of the phrases of 2 to 4 words that occur ``least`` times.
+def frequent_hashes(docs: DataFrame, count: Callable[[Words], tuple[np.ndarray, np.ndarray]], least: int, buckets: int) -> np.ndarray:
+    """A filter of the hashes that occur ``least`` times, from the hashes and counts that ``count`` finds.
 
-    ``frequent`` is a filter of the pairs that do; a longer phrase is counted
-    where it lets every pair in it through.
+    Hashes travel as their bucket, drawn from their upper half, and the lower
+    half, packed in one value per bucket and some megabytes of text. Equal ones
+    can stem from two phrases, which then count together.
     """
-    held = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def send(words: Words) -> Iterator[pa.RecordBatch]:
+        hashes, counts = count(words)
+        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        names, starts = np.unique(bucket[order], return_index=True)
+        cuts = pa.array(np.append(starts, len(order)) * 4, pa.int32()).buffers()[1]
+        packed = [pa.Array.from_buffers(pa.binary(), len(names), [None, cuts, pa.py_buffer(x[order].astype(np.uint32))]) for x in (hashes, counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), *packed], ["bucket", "hashes", "counts"])
+
+    def total(table: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("hashes", "counts"))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+        sums = np.add.reduceat(counts[order].astype(np.int64), starts) if len(starts) else starts
+        return pa.table({"hash": hashes[starts[sums >= least]].astype(np.int64)})
+
+    packed = in_texts(docs, send, "bucket int, hashes binary, counts binary")
+    return bit_filter(packed.groupBy("bucket").applyInArrow(total, "hash long").checkpoint())
+
+
+class Phrases(NamedTuple):
+    """Pairs of words by falling frequency, and longer phrases as pairs of these: left, right, count and hash."""
+
+    first: np.ndarray
+    second: np.ndarray
+    counts: np.ndarray
+    longer: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+
+def longer_phrases(words: Words, frequent: np.ndarray) -> Phrases:
+    """The pairs that the filter ``frequent`` lets through, and the phrases of three and four words made of such pairs only."""
+    hashes = name_hashes(words.languages, words.names)
+    left, right = hashes[words.ids[:-1]], hashes[words.ids[1:]]
+    at = np.flatnonzero(words.runs_on[:-1] & passes(frequent, pair_hashes(left, right)))
+    codes, keys = pd.factorize(words.ids[at] << 32 | words.ids[at + 1])
+    pairs = np.full(len(words.ids) + 2, -1)
+    pairs[at], order, counts = ranked(codes, len(keys))
+    first, second = keys[order] >> 32, keys[order] & 0xFFFFFFFF
+    hashes = pair_hashes(hashes[first], hashes[second])
+    longer = []
+    for step in (1, 2):
+        at = at[pairs[at + step] >= 0]
+        left, right, often = count_pairs(pairs[at], pairs[at + step])
+        longer.append((left, right, often, pair_hashes(hashes[left] + np.uint64(step), hashes[right])))
+    return Phrases(first, second, counts, longer)
+
+
+def phrase_counts(docs: DataFrame, words: DataFrame, least: int, buckets: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` of the phrases of 2 to 4 words that occur ``least`` times, as ``words`` do."""
+    share = docs.sparkSession.sparkContext.broadcast
+    known = share(word_filter(words))
+
+    def of_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        hashes = name_hashes(words.languages, words.names)
+        frequent = passes(known.value, hashes)[words.ids]
+        at = np.flatnonzero(words.runs_on[:-1] & frequent[:-1] & frequent[1:])
+        left, right, counts = count_pairs(words.ids[at], words.ids[at + 1])
+        return pair_hashes(hashes[left], hashes[right]), counts
+
+    pairs = share(frequent_hashes(docs, of_pairs, least, buckets))
+
+    def of_longer(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        found = longer_phrases(words, pairs.value).longer
+        return np.concatenate([x[3] for x in found]), np.concatenate([x[2] for x in found])
+
+    longer = share(frequent_hashes(docs, of_longer, least, buckets))
 
     def count(words: Words) -> Iterator[pa.RecordBatch]:
-        hashes = name_hashes(words)[words.ids]
-        known = words.runs_on[:-1] & passes(held.value, pair_hashes(hashes[:-1], hashes[1:]))
-        at = np.flatnonzero(known)
-        keys, codes = np.unique(words.ids[at] << 32 | words.ids[at + 1], return_inverse=True)
-        pairs = np.full(len(words.ids) + 2, -1)
-        pairs[at], order, counts = ranked(codes, len(keys))
-        first, second = keys[order] >> 32, keys[order] & 0xFFFFFFFF
-        names = joined(words.names.take(pa.array(first)), words.names.take(pa.array(second)))
-        yield batch(words, first, names, counts)
-        at = at[pairs[at + 1] >= 0]
-        left, right, counts = count_pairs(pairs[at], pairs[at + 1])
-        yield batch(words, first[left], joined(names.take(pa.array(left)), words.names.take(pa.array(second[right]))), counts)
-        at = at[pairs[at + 2] >= 0]
-        left, right, counts = count_pairs(pairs[at], pairs[at + 2])
-        yield batch(words, first[left], joined(names.take(pa.array(left)), names.take(pa.array(right))), counts)
-
-    def batch(words: Words, first: np.ndarray, names: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [words.languages.take(pa.array(first)).cast(pa.string()), names.cast(pa.string()), pa.array(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "count"])
-
-    found = in_texts(docs, count, "lang string, phrase string, count long")
-    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least).checkpoint()
+        found = longer_phrases(words, pairs.value)
+        languages = words.languages.take(pa.array(found.first))
+        second = words.names.take(pa.array(found.second))
+        names = joined(words.names.take(pa.array(found.first)), second)
+        yield named(languages, names, found.counts)
+        for (left, right, counts, hashes), ends in zip(found.longer, (second, names)):
+            keep = passes(longer.value, hashes)
+            left, right = pa.array(left[keep]), pa.array(right[keep])
+            yield named(languages.take(left), joined(names.take(left), ends.take(right)), counts[keep])
+
+    summed = in_texts(docs, count, NAMED).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return summed.where(F.col("count") >= least).checkpoint()
 
 
 def weakest_cut(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -253,7 +310,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed: in
     checkpoint_root(docs.sparkSession)
     found = word_counts(docs, least)
     words = found.where("phrase IS NOT NULL")
-    phrases = phrase_counts(docs, pair_filter(docs, bit_filter(words.select("hash")), least), least)
+    totals = found.where("phrase IS NULL").select("lang", F.col("count").alias("n"))
+    buckets = int(totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 16
+    phrases = phrase_counts(docs, words, least, buckets)
     inside = F.expr(
         "flatten(transform(sequence(2, size(w) - 1), n -> transform(sequence(1, size(w) - n + 1), i -> array_join(slice(w, i, n), ' '))))"
     )
@@ -262,7 +321,6 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed: in
     own = weakest_cut(phrases, words).join(longer, ["lang", "phrase"], "left").where(f"longer IS NULL OR 100BD * longer < {absorbed}BD * count")
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("count"), "phrase")
     best = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    totals = found.where("phrase IS NULL").select("lang", F.col("count").alias("n"))
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("count").alias("a"), "cut.l", "cut.r", "n", "cut.score"
     )
