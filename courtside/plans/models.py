@@ -2,8 +2,8 @@
 
 Models are plain DataFrame functions of the current game-log rows. The
 career leaderboards, the all-round playoff runs and the seed example are
-written as Parquet tables; the others are published as views (temporary
-views of the session), so reading a view reruns its plan on current data.
+written as Parquet tables, which change together; the others are views, which
+every session opens over the data landed by then.
 Finals models build on each other: dates, then matchups, then the finals rows
 that five questions read.
 """
@@ -24,7 +24,8 @@ from courtside.operators import player_form as pf
 from courtside.operators import quality
 from courtside.operators import team_records as tr
 from courtside.session import checkpoint_root, tables_root
-from courtside.sources import sinks, tables
+from courtside.sources import tables
+from courtside.sources.releases import Releases
 
 
 @dataclass(frozen=True)
@@ -123,33 +124,61 @@ def model_data_tests(spark: SparkSession, root: str) -> DataFrame:
     return data_tests(built)
 
 
+def _place(spark: SparkSession, root: str, location: str | None) -> str:
+    return location or f"{tables_root(spark, root)}/models"
+
+
+def open_models(spark: SparkSession, root: str, location: str | None = None) -> dict[str, DataFrame]:
+    """Register every published model as a temporary view of this session, and return them by name.
+
+    Tables are those of the latest release. Views are plans over what is landed
+    now, so a session sees newly landed rows once it opens the models again.
+    """
+    _, tables_now = Releases(spark, _place(spark, root, location)).latest()
+    built = {
+        "player_rows": current_player_rows(tables.player_game_logs(spark, root)),
+        "team_rows": current_team_rows(tables.team_game_logs(spark, root)),
+    }
+    for model in model_catalog(spark):
+        if model.kind == "view":
+            found = model.build(built)
+        elif model.name in tables_now:
+            found = spark.read.parquet(tables_now[model.name].folder)
+        else:
+            raise LookupError(f"table {model.name} has not been published")
+        found.createOrReplaceTempView(model.name)
+        built[model.name] = spark.table(model.name)
+    return built
+
+
 def publish(spark: SparkSession, root: str, location: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Build and publish every model; returns (manifest, results of the data tests)."""
-    base = location or f"{tables_root(spark, root)}/models"
+    """Build and publish every model; returns (manifest, results of the data tests).
+
+    All tables are written first and become current together, in one release.
+    """
     checkpoint_root(spark)
-    # Current rows feed every model; they are cached while the tables are
-    # written and released at the end (views recompute from the logs).
+    release = Releases(spark, _place(spark, root, location))
+    # Current rows feed every model; they are cached until the tests are done.
     player_rows = current_player_rows(tables.player_game_logs(spark, root)).persist()
     team_rows = current_team_rows(tables.team_game_logs(spark, root)).persist()
     built: dict[str, DataFrame] = {"player_rows": player_rows, "team_rows": team_rows}
-    manifest = []
-    for order, model in enumerate(model_catalog(spark), start=1):
+    catalog = model_catalog(spark)
+    for model in catalog:
         missing = [d for d in model.depends_on if d not in built]
         if missing:
             raise ValueError(f"model {model.name} is listed before {missing}")
-        df = model.build(built)
-        path = None
+        built[model.name] = model.build(built)
         if model.kind == "table":
-            path = f"{base}/{model.name}"
-            sinks.replace_table(df, path)
-            spark.catalog.refreshByPath(path)
-            df = spark.read.parquet(path)
-        df.createOrReplaceTempView(model.name)
-        built[model.name] = spark.table(model.name)
-        manifest.append((order, model.name, model.kind, ",".join(model.depends_on), path))
-    checks = data_tests(built).checkpoint()
+            release.write(model.name, built[model.name])
+    release.publish()
+    checks = data_tests(open_models(spark, root, location)).checkpoint()
     player_rows.unpersist()
     team_rows.unpersist()
+    _, tables_now = release.latest()
+    manifest = [
+        (order, m.name, m.kind, ",".join(m.depends_on), tables_now[m.name].folder if m.kind == "table" else None)
+        for order, m in enumerate(catalog, start=1)
+    ]
     manifest_df = spark.createDataFrame(
         manifest, "build_order int, model string, kind string, depends_on string, location string"
     )
