@@ -87,6 +87,11 @@ class Releases:
         self.written = {}
         if not changed:
             return number
+        return self.switch(changed)
+
+    def switch(self, changed: dict[str, tuple[str, str]]) -> int:
+        """Add a release in which the named tables have another folder and digest; returns its number."""
+        number, entries = self.latest()
         tables = {name: (entry.folder, entry.digest) for name, entry in entries.items()} | changed
         self.spark.createDataFrame([(number + 1, tables)], RELEASE).coalesce(1).write.mode("append").json(f"{self.base}/releases")
         return number + 1

@@ -19,9 +19,8 @@ from courtside.functions.latest import CURRENT_PLAYER_ROWS_SQL, FETCHED_AT, PLAY
 from courtside.session import checkpoint_root, qualified, tables_root
 from courtside.sources import tables
 from courtside.sources.payloads import json_value
-from courtside.sources.sinks import read_partitioned_or_empty
 from courtside.streaming.sources import stream_table
-from courtside.streaming.upsert import KeyedUpsertSink
+from courtside.streaming.upsert import KeyedUpsertSink, read_upserted
 
 DAY_MICROS = 86_400_000_000
 
@@ -33,7 +32,7 @@ def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     location, so progress is only ever resumed against the table it was
     written into.
     """
-    target = f"{tables_root(spark, root)}/streams/{name}"
+    target = f"{tables_root(spark, root)}/stream_tables/{name}"
     digest = hashlib.sha1(f"{qualified(spark, root)}|{target}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{digest}/{name}", target
 
@@ -63,12 +62,9 @@ def player_log_upsert(spark: SparkSession, root: str, max_files_per_trigger: int
     schema = _schema_of(spark, root, tables.PLAYER_GAME_LOGS)
     checkpoint, target = _paths(spark, root, "player_log_upsert")
     stream = stream_table(spark, root, tables.PLAYER_GAME_LOGS, schema, max_files_per_trigger)
-    others = [c for c in schema.names if c not in PLAYER_KEY]
-    # The state store keeps the latest record per key; only changed keys are emitted.
-    latest = stream.groupBy(*PLAYER_KEY).agg(F.max_by(F.struct(*others), F.col(FETCHED_AT)).alias("_row"))
-    flat = latest.select(*PLAYER_KEY, *[F.col("_row")[c].alias(c) for c in others])
-    _run(flat, KeyedUpsertSink(target, PLAYER_KEY, FETCHED_AT), checkpoint)
-    return read_partitioned_or_empty(spark, target, schema)
+    # The table itself holds the latest record per key, so the stream keeps no state.
+    _run(stream, KeyedUpsertSink(target, PLAYER_KEY, FETCHED_AT), checkpoint, "append")
+    return read_upserted(spark, target, schema)
 
 
 def daily_scoring(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, late_days: int = 30) -> DataFrame:
@@ -78,23 +74,18 @@ def daily_scoring(spark: SparkSession, root: str, max_files_per_trigger: int | N
     cp_late, late_path = _paths(spark, root, "daily_scoring_late")
     stream = stream_table(spark, root, tables.PLAYER_GAME_LOGS, schema, max_files_per_trigger)
     late = _delay_micros(FETCHED_AT, "GAME_DATE") > late_days * DAY_MICROS
-    kept = (
-        stream.where(~late)
-        .groupBy(*PLAYER_KEY)
-        .agg(F.max_by(F.struct("GAME_DATE", "PTS", FETCHED_AT), F.col(FETCHED_AT)).alias("_r"))
-        .select(*PLAYER_KEY, "_r.GAME_DATE", "_r.PTS", f"_r.{FETCHED_AT}")
-    )
-    _run(kept, KeyedUpsertSink(kept_path, PLAYER_KEY, FETCHED_AT), cp_keys)
+    kept = stream.where(~late).select(*PLAYER_KEY, "GAME_DATE", "PTS", FETCHED_AT)
+    _run(kept, KeyedUpsertSink(kept_path, PLAYER_KEY, FETCHED_AT), cp_keys, "append")
     dropped = stream.where(late).groupBy("GAME_DATE").agg(F.count(F.lit(1)).alias("late_dropped"))
     _run(dropped, KeyedUpsertSink(late_path, ["GAME_DATE"], buckets=8), cp_late)
 
-    kept_rows = read_partitioned_or_empty(
+    kept_rows = read_upserted(
         spark, kept_path, T.StructType([schema["GAME_ID"], schema["PLAYER_ID"], schema["GAME_DATE"], schema["PTS"]])
     )
     per_date = kept_rows.groupBy("GAME_DATE").agg(
         F.count(F.lit(1)).alias("players"), F.sum(F.coalesce("PTS", F.lit(0))).alias("points")
     )
-    late_rows = read_partitioned_or_empty(
+    late_rows = read_upserted(
         spark, late_path, T.StructType([schema["GAME_DATE"], T.StructField("late_dropped", T.LongType())])
     )
     out = per_date.join(late_rows, "GAME_DATE", "full_outer")
@@ -124,7 +115,7 @@ def late_record_report(spark: SparkSession, root: str, max_files_per_trigger: in
         F.max("_delay").alias("_max_delay"),
     )
     _run(agg, KeyedUpsertSink(target, ["table_name", "SEASON_ID"], buckets=8), cp)
-    out = read_partitioned_or_empty(
+    out = read_upserted(
         spark,
         target,
         T.StructType(
@@ -169,7 +160,7 @@ def box_score_latest(spark: SparkSession, root: str, max_files_per_trigger: int
             T.StructField("valid_json", T.BooleanType()),
         ]
     )
-    return read_partitioned_or_empty(spark, target, out_schema)
+    return read_upserted(spark, target, out_schema)
 
 
 def triple_double_alerts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -196,7 +187,7 @@ def triple_double_alerts(spark: SparkSession, root: str, max_files_per_trigger:
             schema["AST"],
         ]
     )
-    return read_partitioned_or_empty(spark, target, out_schema)
+    return read_upserted(spark, target, out_schema)
 
 
 # Registered jobs of (spark, root).

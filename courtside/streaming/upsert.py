@@ -1,26 +1,35 @@
 """A keyed upsert sink for ``foreachBatch``.
 
-The target is a Parquet table bucketed by a hash of the key into
-``bucket=<n>`` folders. Each micro-batch rewrites only the buckets it touches
-(copy-on-write): the touched buckets are read, merged with the batch, written
-to the checkpoint folder to cut lineage, and swapped in with dynamic partition
-overwrite. Replaying a batch after a failure gives the same table, so with the
-stream's checkpoint every record takes effect exactly once.
+The target is a Parquet table bucketed by a hash of the key. Each micro-batch
+merges the buckets it touches with its rows, writes them to a new folder and
+then switches these buckets over in one release. Nothing that is stored is
+overwritten, so a stop at any point loses no row, and readers see a batch whole
+or not at all. Replaying a batch after a failure gives the same table, so with
+the stream's checkpoint every record takes effect exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtside.session import checkpoint_root
+from courtside.sources.releases import Releases
 
 BUCKET = "bucket"
 
 
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of an upsert target; an empty table before its first batch."""
+    _, buckets = Releases(spark, path).latest()
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[entry.folder for entry in buckets.values()])
+
+
 class KeyedUpsertSink:
     """Upsert micro-batches into ``path`` by ``keys``.
 
@@ -35,43 +44,29 @@ class KeyedUpsertSink:
         self.keys = list(keys)
         self.order_col = order_col
         self.buckets = buckets
-        self.checked = False
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        spark.catalog.refreshByPath(self.path)
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_root(spark)
-        incoming = batch.withColumn(BUCKET, self.bucket_of()).withColumn("_incoming", F.lit(1))
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        release = Releases(spark, self.path)
+        _, stored = release.latest()
+        # Rows bucketed by another count would leave a key in two buckets.
+        if any(not name.endswith(f" of {self.buckets}") for name in stored):
+            raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
+        rows = batch.withColumn("_incoming", F.lit(1))
+        touched = [r[0] for r in batch.select(self.bucket_of()).distinct().collect()]
         if not touched:
             return
-        existing = self.read(spark)
-        rows = incoming
-        if existing is not None and not self.checked:
-            # Rows bucketed by another count would leave a key in two buckets.
-            if not existing.where(F.col(BUCKET) != self.bucket_of()).isEmpty():
-                raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
-        self.checked = True
-        if existing is not None:
-            stored = existing.where(F.col(BUCKET).isin(touched)).withColumn("_incoming", F.lit(0))
-            rows = stored.unionByName(incoming, allowMissingColumns=True)
+        names = {bucket: f"{bucket} of {self.buckets}" for bucket in touched}
+        folders = [stored[name].folder for name in names.values() if name in stored]
+        if folders:
+            rows = spark.read.schema(batch.schema).parquet(*folders).withColumn("_incoming", F.lit(0)).unionByName(rows)
         order = [F.col(self.order_col).desc_nulls_last(), F.col("_incoming").asc()] if self.order_col else [F.col("_incoming").desc()]
         w = Window.partitionBy(*self.keys).orderBy(*order)
         merged = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_incoming")
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        folder = f"{self.path}/{uuid4().hex}"
+        # Rebalancing gives a large bucket to several tasks and small ones to one.
+        merged.withColumn(BUCKET, self.bucket_of()).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+        release.switch({name: (f"{folder}/{BUCKET}={bucket}", "") for bucket, name in names.items()})

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.sources.releases import Releases
 from courtside.streaming import jobs
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
@@ -69,7 +70,7 @@ def test_stream_matches_expected_after_restart(spark, name, size):
 
 
 def test_upsert_sink_keeps_one_row_per_key_and_refuses_another_bucket_count(spark):
-    from courtside.streaming.upsert import KeyedUpsertSink
+    from courtside.streaming.upsert import KeyedUpsertSink, read_upserted
 
     path = os.path.join(tempfile.mkdtemp(prefix="courtside-sink-"), "target")
     # Made-up keyed rows: the later fetch of key 1 must win, an older one must not.
@@ -77,8 +78,14 @@ def test_upsert_sink_keeps_one_row_per_key_and_refuses_another_bucket_count(spar
     KeyedUpsertSink(path, ["k"], "ts", buckets=16)(first, 0)
     newer = spark.createDataFrame([(1, 11, 6), (2, 19, 4)], "k bigint, v bigint, ts bigint")
     KeyedUpsertSink(path, ["k"], "ts", buckets=16)(newer, 1)
-    got = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
+    got = sorted((r.k, r.v) for r in read_upserted(spark, path, first.schema).collect())
     assert got == [(1, 11), (2, 20)]
+    # A batch that stops before its release leaves the stored rows as they are.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Releases, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            KeyedUpsertSink(path, ["k"], "ts", buckets=16)(newer.withColumn("ts", F.lit(9).cast("long")), 2)
+    assert sorted((r.k, r.v) for r in read_upserted(spark, path, first.schema).collect()) == got
     for buckets in (2, 32):
         with pytest.raises(ValueError, match="buckets"):
             KeyedUpsertSink(path, ["k"], "ts", buckets=buckets)(newer, 2)
