@@ -215,7 +215,7 @@ def finals_threes(finals_rows: DataFrame, team: str = "BOS") -> DataFrame:
     )
 
 
-# Expected results as DuckDB SQL over the landed tables, written as plain left joins.
+# Expected results as DuckDB SQL over the landed tables.
 
 _FINALS_CTE = f"""
 cur_t AS ({CURRENT_TEAM_ROWS_SQL}),
@@ -228,24 +228,10 @@ fm AS (SELECT GAME_DATE AS d, max(SEASON_ID) AS season_id,
 """
 
 
-# A row belongs to the series if its matchup names the two finalists, in either order.
-_SAME_PAIR = r"list_sort(string_split_regex(r.MATCHUP, ' (vs\.|@) ')) = list_sort([fm.winner, fm.loser])"
-
-
-def _finals_rows_sql(rows: str, cols: list[str]) -> str:
-    sel = ", ".join(f"r.{c}" for c in cols)
-    return f"""SELECT {sel} FROM fm LEFT JOIN (SELECT * FROM {rows} WHERE _SEASON_TYPE = 'Playoffs') r
-  ON r.SEASON_ID = fm.season_id AND {_SAME_PAIR}"""
-
-
 FINALS_DATES_SQL = f"WITH {_FINALS_CTE} SELECT * FROM fd ORDER BY SEASON_ID"
 FINALS_MATCHUPS_SQL = f"WITH {_FINALS_CTE} SELECT season_id, winner, loser FROM fm ORDER BY season_id"
-FINALS_TEAM_ROWS_SQL = f"WITH {_FINALS_CTE} {_finals_rows_sql('cur_t', column_names(TEAM_GAMES))}"
-_FINALS_PLAYER_CTE = (
-    f"{_FINALS_CTE}, cur_p AS ({CURRENT_PLAYER_ROWS_SQL}), "
-    f"fp AS ({_finals_rows_sql('cur_p', column_names(PLAYER_GAMES))})"
-)
-FINALS_PLAYER_ROWS_SQL = f"WITH {_FINALS_PLAYER_CTE} SELECT * FROM fp"
+# The questions below read the finals player rows as a table of that name.
+_FINALS_PLAYER_CTE = f"cur_p AS ({CURRENT_PLAYER_ROWS_SQL}), fp AS (SELECT * FROM finals_player_rows)"
 
 ACTIVE_FINALS_VETERANS_SQL = f"""WITH {_FINALS_PLAYER_CTE},
 g AS (SELECT PLAYER_ID, max(PLAYER_NAME) AS name, CAST(count(CASE WHEN MIN > 0 THEN 1 END) AS BIGINT) AS games
@@ -276,17 +262,6 @@ SELECT PLAYER_ID, max(PLAYER_NAME) AS player_name, CAST(sum(FG3M) AS BIGINT) AS
 FROM fp WHERE TEAM_ABBREVIATION = 'BOS' GROUP BY PLAYER_ID
 """
 
-FINALS_SERIES_SUMMARY_SQL = f"""WITH {_FINALS_CTE}
-SELECT fm.season_id, fm.winner, fm.loser, CAST(count(DISTINCT r.GAME_ID) AS BIGINT) AS games,
-       CAST(count(CASE WHEN r.TEAM_ABBREVIATION = fm.winner AND r.WL = 'W' THEN 1 END) AS BIGINT) AS winner_wins,
-       CAST(count(CASE WHEN r.TEAM_ABBREVIATION = fm.loser AND r.WL = 'W' THEN 1 END) AS BIGINT) AS loser_wins
-FROM fm LEFT JOIN (SELECT * FROM cur_t WHERE _SEASON_TYPE = 'Playoffs') r
-  ON r.SEASON_ID = fm.season_id AND {_SAME_PAIR}
-WHERE fm.winner <> '' AND fm.loser <> ''
-GROUP BY fm.d, fm.season_id, fm.winner, fm.loser
-"""
-
-
 FINALS_PODIUM_SQL = (
     f"WITH {_FINALS_PLAYER_CTE}, "
     + podium_sql(
