@@ -251,13 +251,23 @@ def staged_details(details: DataFrame) -> DataFrame:
     return rows.withColumn("era", F.when(F.year("_GAME_DATE") < 2000, "B2000").otherwise("A2000"))
 
 
-def repair_player_details(spark: SparkSession, root: str, location: str | None = None) -> DetailRepair:
+def _value_digests(rows: DataFrame, name: str) -> DataFrame:
+    """Summed hashes of the rows of each date, whatever their order."""
+    hashes = F.xxhash64(*[F.col(c) for c in sorted(rows.columns)]).cast("decimal(38,0)")
+    return rows.groupBy(F.col("_GAME_DATE").alias("GAME_DATE")).agg(F.sum(hashes).alias(name))
+
+
+def repair_player_details(
+    spark: SparkSession, root: str, location: str | None = None, compare_values: bool = False
+) -> DetailRepair:
     """Load staged detail logs and reload only the dates whose counts disagree.
 
     Per game date: nothing to do when the loaded rows equal the current
     game-log rows, or equal the staged rows; otherwise the date is reloaded
     from the staged rows. A date that would be reloaded with no staged rows at
-    all is held back and reported instead of being emptied.
+    all is held back and reported instead of being emptied. With
+    ``compare_values``, dates whose loaded rows hold other values than the
+    staged ones are reloaded too, although their counts agree.
     """
     path = _location(spark, root, PLAYER_DETAILS_TABLE, location)
     details = tables.player_detail_logs(spark, root)
@@ -273,6 +283,9 @@ def repair_player_details(spark: SparkSession, root: str, location: str | None =
     todo = plan.where(F.col("action") == "reload").select("GAME_DATE", "staged").collect()
     reload = [r.GAME_DATE for r in todo if r.staged > 0]
     held = [r.GAME_DATE for r in todo if r.staged == 0]
+    if compare_values:
+        both = _value_digests(staged_rows, "_staged").join(_value_digests(existing, "_loaded"), "GAME_DATE")
+        reload = sorted({*reload, *(r.GAME_DATE for r in both.where("_staged <> _loaded").select("GAME_DATE").collect())})
     if reload:
         dates = spark.createDataFrame([(d,) for d in reload], "_GAME_DATE date")
         rows = staged_rows.join(F.broadcast(dates), "_GAME_DATE", "left_semi").select(*schema.names)

@@ -181,3 +181,22 @@ def test_daily_load_creates_a_missing_table(spark):
     rows = loads.daily_player_log_load(spark, root, None, location)
     assert_same(rows, duck(root), loads.DAILY_PLAYER_LOG_LOAD_SQL)
     assert rows.count() > 0
+
+
+def test_detail_repair_reloads_changed_values_on_request(spark):
+    root, location = _fresh("details"), os.path.join(_fresh("repair"), "details")
+    source = data_root("sf0.01")
+    spark.read.parquet(f"{source}/player_game_logs.parquet").write.parquet(f"{root}/player_game_logs.parquet")
+    details = spark.read.parquet(f"{source}/player_detail_logs.parquet")
+    details.write.parquet(f"{root}/player_detail_logs.parquet")
+    loads.repair_player_details(spark, root, location)
+    assert loads.repair_player_details(spark, root, location, compare_values=True).reloaded_dates == []
+    # One corrected value, made up for the test; the date's count stays the same.
+    first = details.orderBy("GAME_ID", "PLAYER_ID").first()
+    own = (F.col("GAME_ID") == first.GAME_ID) & (F.col("PLAYER_ID") == first.PLAYER_ID)
+    changed = details.withColumn("PTS", F.when(own, F.lit(99)).otherwise(F.col("PTS")).cast("long"))
+    changed.write.mode("overwrite").parquet(f"{root}/player_detail_logs.parquet")
+    assert loads.repair_player_details(spark, root, location).reloaded_dates == []
+    found = loads.repair_player_details(spark, root, location, compare_values=True)
+    assert [d.isoformat() for d in found.reloaded_dates] == [first.GAME_DATE.split("T")[0]]
+    assert found.table.where(own).first().PTS == 99
