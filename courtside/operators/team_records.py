@@ -366,3 +366,64 @@ p AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY TEAM_ID ORDER
 g AS (SELECT TEAM_ID, period, TEAM_NAME, TEAM_ABBREVIATION, min(GAME_DATE) AS valid_from, max(GAME_DATE) AS last_day, count(*) AS games FROM p GROUP BY ALL)
 SELECT * EXCLUDE (last_day, games), CASE WHEN lead(period) OVER (PARTITION BY TEAM_ID ORDER BY period) > 0 THEN last_day END AS valid_to, games FROM g
 """
+
+
+def game_sides(team_rows: DataFrame, stats: list[str]) -> DataFrame:
+    """Every rated game from both sides: SEASON_ID, GAME_ID, GAME_DATE, won, and the ``stats`` of ``own`` and ``other``."""
+    line = F.struct("TEAM_ID", *stats)
+    lines = team_rows.groupBy("GAME_ID").agg(
+        F.max(F.when(F.col("WL") == "W", line)).alias("_winner"), F.max(F.when(F.col("WL") == "L", line)).alias("_loser")
+    )
+    sides = F.array(
+        F.struct(F.lit(True).alias("won"), F.col("_winner").alias("own"), F.col("_loser").alias("other")),
+        F.struct(F.lit(False).alias("won"), F.col("_loser").alias("own"), F.col("_winner").alias("other")),
+    )
+    games = rated_games(team_rows).select("SEASON_ID", "GAME_ID", "GAME_DATE")
+    return games.join(lines, "GAME_ID").select("SEASON_ID", "GAME_ID", "GAME_DATE", F.inline(sides))
+
+
+def team_four_factors(team_rows: DataFrame) -> DataFrame:
+    """Shooting, turnovers, offensive rebounds and free throws of every team and its opponents, per season.
+
+    Rates come from season sums; a game without a value that a rate needs is
+    left out of that rate alone.
+    """
+
+    def rate(part: F.Column, whole: F.Column) -> F.Column:
+        known = part.isNotNull() & whole.isNotNull()
+        return F.try_divide(F.sum(F.when(known, part)).cast("double"), F.sum(F.when(known, whole)).cast("double"))
+
+    def rates(own: str, other: str, prefix: str) -> list[F.Column]:
+        def of(name: str) -> F.Column:
+            return F.col(f"{own}.{name}")
+
+        return [
+            rate(of("FGM") + 0.5 * F.coalesce(of("FG3M"), F.lit(0)), of("FGA")).alias(f"{prefix}efg"),
+            rate(of("TOV"), of("FGA") + 0.44 * of("FTA") + of("TOV")).alias(f"{prefix}tov_rate"),
+            rate(of("OREB"), of("OREB") + F.col(f"{other}.DREB")).alias(f"{prefix}oreb_rate"),
+            rate(of("FTM"), of("FGA")).alias(f"{prefix}ft_rate"),
+        ]
+
+    sides = game_sides(team_rows, ["FGM", "FG3M", "FGA", "FTM", "FTA", "TOV", "OREB", "DREB"])
+    return sides.groupBy("SEASON_ID", F.col("own.TEAM_ID").alias("TEAM_ID")).agg(
+        F.count(F.lit(1)).alias("games"), *rates("own", "other", ""), *rates("other", "own", "opp_")
+    )
+
+
+def _rates_sql(own: str, other: str, prefix: str) -> str:
+    return f"""
+  sum({own}.FGM + 0.5 * coalesce({own}.FG3M, 0)) FILTER (WHERE {own}.FGA IS NOT NULL)::DOUBLE
+    / nullif(sum({own}.FGA) FILTER (WHERE {own}.FGM IS NOT NULL), 0) AS {prefix}efg,
+  sum({own}.TOV) FILTER (WHERE {own}.FGA + {own}.FTA IS NOT NULL)::DOUBLE
+    / nullif(sum({own}.FGA + 0.44 * {own}.FTA + {own}.TOV), 0) AS {prefix}tov_rate,
+  sum({own}.OREB) FILTER (WHERE {other}.DREB IS NOT NULL)::DOUBLE / nullif(sum({own}.OREB + {other}.DREB), 0) AS {prefix}oreb_rate,
+  sum({own}.FTM) FILTER (WHERE {own}.FGA IS NOT NULL)::DOUBLE
+    / nullif(sum({own}.FGA) FILTER (WHERE {own}.FTM IS NOT NULL), 0) AS {prefix}ft_rate"""
+
+
+TEAM_FOUR_FACTORS_SQL = f"""
+WITH t AS ({CURRENT_TEAM_ROWS_SQL})
+SELECT g.SEASON_ID, a.TEAM_ID, count(*) AS games,{_rates_sql("a", "b", "")},{_rates_sql("b", "a", "opp_")}
+FROM ({RATED_GAMES_SQL}) g JOIN t a ON a.GAME_ID = g.GAME_ID JOIN t b ON b.GAME_ID = g.GAME_ID AND b.TEAM_ID <> a.TEAM_ID
+GROUP BY g.SEASON_ID, a.TEAM_ID
+"""

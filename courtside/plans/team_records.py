@@ -51,3 +51,8 @@ def back_to_back_fatigue(spark: SparkSession, root: str) -> DataFrame:
 def team_identity_history(spark: SparkSession, root: str) -> DataFrame:
     """The periods in which each franchise played under one name and abbreviation."""
     return tr.team_identity_history(_teams(spark, root))
+
+
+def team_four_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Shooting, turnovers, rebounds and free throws of teams and their opponents per season."""
+    return tr.team_four_factors(_teams(spark, root))

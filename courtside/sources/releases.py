@@ -60,7 +60,9 @@ class Releases:
     def write_lines(self, table: str, lines: DataFrame, keys: Sequence[str]) -> None:
         """Write the text column ``value`` for the next release, one line per row, in folders by ``keys``."""
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = lines.select(*keys, "value").repartitionByRange(tasks, *keys)
+        spread = lines.select(*keys, "value")
+        if keys:
+            spread = spread.repartitionByRange(tasks, *keys)
         spread.write.partitionBy(*keys).text(self._folder(table, "text"))
 
     def _digest(self, folder: str, kind: str) -> str:

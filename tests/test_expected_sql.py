@@ -10,8 +10,9 @@ from courtside.operators import ingest as ino
 from courtside.operators import quality as qo
 from courtside.operators import leaderboards as lb
 from courtside.operators import player_form as pfo
+from courtside.operators import player_value as pvo
 from courtside.operators import team_records as tro
-from courtside.plans import box_scores, finals, ingest, leaderboards, player_form, quality, team_records
+from courtside.plans import box_scores, finals, ingest, leaderboards, player_form, player_value, quality, team_records
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -58,6 +59,11 @@ CASES = {
     "season_series_sweeps": (team_records.season_series_sweeps, tro.SEASON_SERIES_SWEEPS_SQL),
     "back_to_back_fatigue": (team_records.back_to_back_fatigue, tro.BACK_TO_BACK_FATIGUE_SQL),
     "team_identity_history": (team_records.team_identity_history, tro.TEAM_IDENTITY_HISTORY_SQL),
+    "team_four_factors": (team_records.team_four_factors, tro.TEAM_FOUR_FACTORS_SQL),
+    "career_scoring_record": (player_value.career_scoring_record, pvo.CAREER_SCORING_RECORD_SQL),
+    "player_absence_impact": (player_value.player_absence_impact, pvo.PLAYER_ABSENCE_IMPACT_SQL),
+    "player_scoring_projections": (player_value.player_scoring_projections, pvo.PLAYER_SCORING_PROJECTIONS_SQL),
+    "player_advanced_seasons": (player_value.player_advanced_seasons, pvo.PLAYER_ADVANCED_SEASONS_SQL),
     "teammate_pair_records": (player_form.teammate_pair_records, pfo.TEAMMATE_PAIR_RECORDS_SQL),
     "detail_value_mismatches": (quality.detail_value_mismatches, qo.DETAIL_VALUE_MISMATCHES_SQL),
     "pending_season_documents": (ingest.pending_season_documents, ino.PENDING_SEASON_DOCUMENTS_SQL),
