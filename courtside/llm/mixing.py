@@ -7,7 +7,7 @@ A cell's weight is the probability with which each of its documents is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from courtside.llm.topics import fit_topics, topic_and_words
 from courtside.session import checkpoint_root
@@ -17,6 +17,9 @@ from courtside.sources.tables import read_table
 EVENNESS = 0.85
 #: Share of all tokens that a sample holds.
 SAMPLE_SHARE = 0.5
+#: Up to this many combinations of margins are sent to every task; beyond it, each one's documents are spread over ``SPREAD`` tasks.
+SENT_CELLS = 100_000
+SPREAD = 64
 
 
 def flattened(cells: DataFrame, column: str, power: float = EVENNESS) -> DataFrame:
@@ -57,6 +60,22 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], share: float, rounds:
     return cells
 
 
+def with_keep(rows: DataFrame, weights: DataFrame, margins: dict[str, Column], code: Column, sent: int = SENT_CELLS) -> DataFrame:
+    """Add the ``keep`` of each row's cell without gathering a cell's rows in one task.
+
+    ``weights`` has one row per cell, its values in columns named ``of_`` and
+    the margin. Beyond ``sent`` cells, rows are spread by ``code``, a hash of them.
+    """
+    same = F.lit(True)
+    for name, value in margins.items():
+        same = same & value.eqNullSafe(F.col(f"of_{name}"))
+    if weights.count() <= sent:
+        return rows.join(F.broadcast(weights), same)
+    spread = weights.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    parts = rows.withColumn("part", F.pmod(code, F.lit(SPREAD)).cast("int"))
+    return parts.join(spread, same & (F.col("part") == F.col("of_part")))
+
+
 def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float = SAMPLE_SHARE, column: str = "mix") -> DataFrame:
     """Every document with its topic, number of words, probability and whether it is in the sample.
 
@@ -75,9 +94,8 @@ def mixed_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None
     cells = cells.checkpoint()
     chosen = {name: (targets or {}).get(name) or flattened(cells, name) for name in margins}
     weights = raked(cells, chosen, share).select(*(F.col(name).alias(f"of_{name}") for name in margins), "keep")
-    same = [value.eqNullSafe(F.col(f"of_{name}")) for name, value in margins.items()]
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
-    return rows.join(weights, same[0] & same[1] & same[2]).select(
+    return with_keep(rows, weights, margins, F.xxhash64("row.doc_id", "row.text")).select(
         *(F.col("row")[c].alias(c) for c in docs.columns if c != column),
         F.struct("mix.topic", "mix.n_words", "keep", (draw < F.col("keep")).alias("sampled")).alias(column),
     )

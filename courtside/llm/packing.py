@@ -36,13 +36,12 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> np.ndarray:
     """
     count = len(places)
     exact: dict[int, list[int]] = {}
-    size = length // 8
+    size = 1
     while size < length:
-        if size & (size - 1) == 0:
-            at = np.searchsorted(places, places - size)
-            for end in np.flatnonzero((places >= size) & (places[np.minimum(at, count - 1)] == places - size)).tolist():
-                exact.setdefault(end, []).append(int(at[end]))
-        size = 1 << size.bit_length()
+        at = np.searchsorted(places, places - size)
+        for end in np.flatnonzero((places >= size) & (places[np.minimum(at, count - 1)] == places - size)).tolist():
+            exact.setdefault(end, []).append(int(at[end]))
+        size *= 2
     spots, dues = places.tolist(), costs.tolist()
     way, back = [0] * count, [0] * count
     queue: deque[tuple[int, int]] = deque([(0, 0)])

@@ -11,8 +11,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     Documents are taken in the order of a hash of ``doc_id``, so a sample
     does not depend on how the tables are laid out. Texts over ``max_bytes``
-    and null texts are not used for fitting. At most 2 x ``per_class`` x
-    ``max_bytes`` bytes reach the driver.
+    and null texts are not used for fitting, and of the texts of one id only
+    the first in binary order. At most 2 x ``per_class`` x ``max_bytes`` bytes
+    reach the driver.
     """
     ids = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null")
     order = F.xxhash64("doc_id")
@@ -20,6 +21,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         ids.where("label = 0").orderBy(order, "doc_id").limit(per_class)
     )
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    found = texts.join(F.broadcast(chosen.distinct()), "doc_id").toArrow().to_pandas()  # at most 2 x per_class ids
-    found = found.drop_duplicates().sort_values(["doc_id", "label", "text"], ignore_index=True)
-    return found.sample(frac=1, random_state=7, ignore_index=True)[["text", "label"]].head(2 * per_class)
+    found = texts.join(F.broadcast(chosen.distinct()), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))  # at most 2 x per_class ids
+    found = found.toArrow().to_pandas().sort_values(["doc_id", "label"], ignore_index=True)
+    return found.sample(frac=1, random_state=7, ignore_index=True)[["text", "label"]]

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.llm.mixing import mixed_documents
+from courtside.llm.mixing import mixed_documents, raked, with_keep
 from courtside.llm.quality_classifier import document_quality, fit_quality, with_quality
+from courtside.llm.samples import labelled_sample
 from courtside.llm.topics import _usage, fit_topics, topic_and_words
 from courtside.llm.toxicity import document_severity, fit_severity, with_severity
 from courtside.sources.tables import read_table
@@ -72,6 +73,41 @@ def test_samples_meet_target_shares(spark):
     assert 250 < drawn < 470
 
 
+def test_raking_meets_three_margins_like_plain_scaling(spark):
+    draw = random.Random(4)
+    names = ("source", "lang", "topic")
+    keys = [(s, g, t) for s in ("a", "b", None) for g in ("x", "y") for t in (0, 1, 2)]
+    tokens = {key: draw.randrange(500, 2000) for key in keys}
+    wanted = {"source": {"a": 0.4, "b": 0.35, None: 0.25}, "lang": {"x": 0.55, "y": 0.45}, "topic": {0: 0.3, 1: 0.3, 2: 0.4}}
+    keep = dict.fromkeys(keys, 0.3)
+    for _ in range(200):
+        for place, name in enumerate(names):
+            held = {v: sum(tokens[k] * keep[k] for k in keys if k[place] == v) for v in wanted[name]}
+            keep = {k: min(1.0, keep[k] * wanted[name][k[place]] * 0.3 * sum(tokens.values()) / held[k[place]]) for k in keys}
+    cells = spark.createDataFrame([(*key, n) for key, n in tokens.items()], "source string, lang string, topic int, tokens long")
+    kinds = {"source": "string", "lang": "string", "topic": "int"}
+    targets = {name: spark.createDataFrame(list(wanted[name].items()), f"value {kinds[name]}, target double") for name in names}
+    found = {(r.source, r.lang, r.topic): r.keep for r in raked(cells, targets, share=0.3, drift=1e-7).collect()}
+    assert found == pytest.approx(keep, rel=1e-4)
+
+
+@pytest.mark.parametrize("sent", [0, 10])
+def test_every_row_gets_the_weight_of_its_cell(spark, sent):
+    """Few cells are sent to the rows, many are joined in parts; null is a value like any other."""
+    rows = spark.createDataFrame([("a", 1, i) for i in range(300)] + [(None, 1, 1), ("b", None, 1), (None, None, 1)], "source string, topic int, id int")
+    weights = spark.createDataFrame([("a", 1, 0.1), (None, 1, 0.2), ("b", None, 0.3), (None, None, 0.4)], "of_source string, of_topic int, keep double")
+    found = with_keep(rows, weights, {"source": F.col("source"), "topic": F.col("topic")}, F.xxhash64("id"), sent)
+    counts = {(r.source, r.topic, r.keep): r["count"] for r in found.groupBy("source", "topic", "keep").count().collect()}
+    assert counts == {("a", 1, 0.1): 300, (None, 1, 0.2): 1, ("b", None, 0.3): 1, (None, None, 0.4): 1}
+
+
+def test_a_repeated_id_gives_one_text_to_a_sample(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (3, 0, 0)], LABELS)
+    found = labelled_sample(docs, labels, "toxic", 10, 1000)
+    assert sorted(zip(found.text, found.label)) == [("other", 0), ("text 0", 1)]
+
+
 def test_mixing_odd_documents(spark):
     assert mixed_documents(documents(spark)).count() == len(texts())
     assert mixed_documents(documents(spark).limit(0)).count() == 0

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from courtside.llm.packing import pack
+from courtside.llm.packing import best_cuts, pack
 from tests.llm.samples import documents, texts
 
 
@@ -26,3 +27,23 @@ def test_round_trip(spark):
 
 def test_empty_table(spark):
     assert pack(documents(spark).limit(0)).count() == 0
+
+
+def _cost(size: int, length: int) -> int:
+    return 0 if size & (size - 1) == 0 else length - size
+
+
+@pytest.mark.parametrize("length", [16, 64, 100])
+def test_no_other_cuts_cost_less(length):
+    draw = np.random.default_rng(length)
+    for _ in range(300):
+        places = np.concatenate([[0], np.cumsum(draw.integers(1, length // 3, draw.integers(1, 40)))])
+        costs = draw.choice([0, 2, 8], len(places))
+        least = [0]
+        for end in range(1, len(places)):
+            sizes = places[end] - places[:end]
+            least.append(costs[end] + min(least[i] + _cost(int(n), length) for i, n in enumerate(sizes) if n <= length))
+        cuts = best_cuts(places, costs, length)
+        assert cuts[0] == 0 and cuts[-1] == places[-1] and max(np.diff(cuts)) <= length
+        paid = sum(_cost(int(n), length) for n in np.diff(cuts)) + costs[np.searchsorted(places, cuts[1:])].sum()
+        assert paid == least[-1]
