@@ -4,7 +4,8 @@ Both substring operators first find anchors, places where a document shares
 some words with another. Here the windows around the anchors are compared in
 full: a window of ``window`` words is a copy if its words also start in a
 document with a smaller id, and runs of copied windows make up maximal
-repeats.
+repeats. Windows are equal if two independent 64-bit hashes of their words
+are: among 10**13 windows, one hash alone would confuse millions of pairs.
 
 Hashes travel in packed groups, one binary value per task and bucket. A task
 settles repeats among its own documents at once and sends on only the first
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from courtside.llm.words import Words, pieces, split, window_hashes, within, word_hashes
+from courtside.llm.words import Words, mixed, pieces, split, window_hashes, within, word_hashes
 
 #: Rows held before a task packs them, and bytes of text per bucket.
 FLUSH = 1 << 20
@@ -38,7 +39,7 @@ def pack(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> bytes:
     """Rows in order of document and place; ids and places as differences in as few bytes as they need."""
     step = np.diff(docs, prepend=docs[:1])
     ahead = np.where(step == 0, np.diff(places, prepend=0), places)
-    parts = [np.array([len(docs), docs[0], hashes.itemsize], np.int64).tobytes(), hashes.tobytes()]
+    parts = [np.array([len(docs), docs[0], hashes.nbytes // len(docs)], np.int64).tobytes(), hashes.tobytes()]
     for values in (step, ahead):
         size = next(s for s in (1, 2, 4, 8) if int(values.view(np.uint64).max()) < 1 << (8 * s))
         parts += [np.array([size], np.int64).tobytes(), values.astype(f"u{size}").tobytes()]
@@ -48,7 +49,7 @@ def pack(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> bytes:
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count, doc, size = np.frombuffer(data, np.int64, 3).tolist()
     at = 24
-    hashes = np.frombuffer(data, f"u{size}", count, at)
+    hashes = np.frombuffer(data, f"u{size}", count, at) if size <= 8 else np.frombuffer(data, np.uint64, 2 * count, at).reshape(-1, 2)
     at += size * count
     columns = []
     for _ in range(2):
@@ -63,10 +64,14 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that sorts the keys (stable), the start of each run of equal keys, and each sorted row's run."""
-    order = np.argsort(keys, kind="stable")
+    """An order that sorts the keys (stable), the start of each run of equal keys, and each sorted row's run.
+
+    Keys are single numbers or rows of two.
+    """
+    order = np.argsort(keys, kind="stable") if keys.ndim == 1 else np.lexsort(keys.T)
     held = keys[order]
-    fresh = np.append(True, held[1:] != held[:-1])[: len(held)]
+    differ = held[1:] != held[:-1]
+    fresh = np.append(True, differ if keys.ndim == 1 else differ.any(axis=1))[: len(held)]
     return order, np.flatnonzero(fresh), np.cumsum(fresh) - 1
 
 
@@ -81,8 +86,9 @@ def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, widt
     returns masks of the rows found and of those that others still need. It
     sees the rows of each task first, and last (``True``) what is left of each
     bucket. A hash travels as its bucket, drawn from its upper half, and
-    ``width`` more bytes. A place can be listed twice. ``read`` adds the
-    column ``text`` to batches that lack it.
+    ``width`` more bytes; with 16, ``rows`` gives two hashes for each row. A
+    place can be listed twice. ``read`` adds the column ``text`` to batches
+    that lack it.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +110,9 @@ def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, widt
                 names.append(-1 - int(docs[take[0]]) % buckets)
                 packed.append(pack(np.zeros(len(take), np.uint8), docs[take], places[take]))
             hashes, docs, places = hashes[needed], docs[needed], places[needed]
-            bucket = ((hashes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
-            short = hashes if width == 8 else hashes.astype(f"u{width}")
+            lead = hashes if width <= 8 else hashes[:, 0]
+            bucket = ((lead >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+            short = hashes.astype(f"u{width}") if width < 8 else hashes
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[: len(order)])
             for a, b in zip(cuts, np.append(cuts[1:], len(order))):
@@ -186,11 +193,12 @@ def copied_windows(docs: DataFrame, anchors: DataFrame, anchor: int, window: int
         shut_at = np.bincount(at + 1, minlength=len(words.first) + 2)
         near = np.cumsum(open_at - shut_at)[starts] > 0
         starts, text = starts[near], text[near]
-        hashes = window_hashes(word_hashes(words), window)[starts]
-        return hashes, piece.column("key").to_numpy()[text], starts - words.bounds[:-1][text]
+        hashes = word_hashes(words)
+        both = [window_hashes(h, window)[starts] for h in (hashes, mixed(hashes + np.uint64(1)))]
+        return np.stack(both, axis=1), piece.column("key").to_numpy()[text], starts - words.bounds[:-1][text]
 
     near = whole_rows(docs).join(anchors.select(join_key(), "places"), "key")
-    return exchange(near, rows, copied, buckets, 8, with_texts).withColumnRenamed("places", "copies")
+    return exchange(near, rows, copied, buckets, 16, with_texts).withColumnRenamed("places", "copies")
 
 
 def covered(words: Words, copies: pa.Array, window: int) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courtside.llm.numbering import numbered
+from courtside.llm.numbering import text_numbers
 from courtside.llm.shared_words import bucket_count, copied_windows, covered, exchange, join_key, runs, whole_rows, with_texts
 from courtside.llm.words import pieces, split, window_hashes, within, word_hashes
 from courtside.sources.tables import read_table
@@ -55,15 +55,6 @@ def block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
     return exchange(known, rows, hit, buckets, 4)
 
 
-def text_numbers(docs: DataFrame) -> DataFrame | None:
-    """If some ``doc_id`` has several texts: ``id``, ``mark`` (a hash of the text) and a ``number`` for each, in order of these."""
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark")).where("id IS NOT NULL")
-    if texts.groupBy("id").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a <> b").isEmpty():
-        return None
-    known = numbered(texts.distinct().withColumn("all", F.lit(0)), "all", ["id", "mark"])
-    return known.select("id", "mark", F.col("place").alias("number"))
-
-
 def cut_repeats(docs: DataFrame, window: int = 50, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
     """The documents without the words that lie in a repeated passage.
 

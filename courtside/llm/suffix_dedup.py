@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from courtside.llm.numbering import text_numbers
 from courtside.llm.shared_words import bucket_count, copied_windows
 from courtside.llm.suffixes import heads, shared_suffixes
 from courtside.llm.words import sliding, split, window_hashes, within, word_hashes
@@ -38,9 +39,17 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     One row per passage: ``doc_id``, ``start`` (words before it) and
     ``n_words``. Texts that are null or shorter than the window have none.
-    Rows with a null ``doc_id`` are not searched, and rows with one ``doc_id``
-    count as one document.
+    Rows with a null ``doc_id`` are not searched. Rows with the same ``doc_id``
+    and text are one document; different texts with one ``doc_id`` are documents
+    of their own, in order of a hash, and list their passages under that id.
     """
+    numbers = text_numbers(docs)
+    if numbers is not None:
+        marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+        apart = marked.join(numbers, (marked["doc_id"] == numbers["id"]) & (marked["mark"] == numbers["mark"]))
+        found = repeated_passages(apart.select(F.col("number").alias("doc_id"), "text"), window)
+        named = found.withColumnRenamed("doc_id", "number").join(numbers, "number")
+        return named.select(F.col("id").alias("doc_id"), "start", "n_words")
 
     def rows(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = split(piece.column("text"))

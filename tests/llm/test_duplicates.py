@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from courtside.llm.components import connected_components
+from courtside.llm.shared_words import copied, pack, unpack
 from courtside.llm.simhash_dedup import near_duplicates, near_links, without_near_duplicates
 from courtside.llm.substring_dedup import cut_repeats
 from courtside.llm.suffix_dedup import repeated_passages
@@ -112,3 +113,29 @@ def test_counts_replace_columns_of_their_name(spark):
     docs = spark.createDataFrame([("x", 1, "a b", "y")], "n_words string, doc_id long, text string, n_removed string")
     found = cut_repeats(docs)
     assert [tuple(r) for r in found.collect()] == [(1, "a b", 2, 0)] and found.columns == ["doc_id", "text", "n_words", "n_removed"]
+
+
+def test_passages_are_listed_per_text_of_a_shared_id(spark):
+    shared, other = prose(1, 60), prose(2, 55)
+    rows = [
+        (1, " ".join(["first", *shared])),
+        (2, " ".join(prose(3, 70, 9000))),
+        (2, " ".join(["own", *shared, "end"])),
+        (2, " ".join(["own", *shared, "end"])),
+        (3, " ".join([*other, "x"])),
+        (3, " ".join(["a", "b", *other])),
+        (None, " ".join(shared)),
+    ]
+    found = sorted(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()))
+    assert found[0] == (2, 1, 60)
+    assert found[1:] in ([(3, 0, 55)], [(3, 2, 55)])  # the later of the two texts, by their hashes
+
+
+def test_windows_with_one_equal_hash_are_told_apart():
+    hashes = np.array([[7, 1], [7, 2], [7, 1], [8, 1], [7, 2]], np.uint64)
+    later, first = copied(hashes, np.array([1, 2, 3, 4, 5]), True)
+    assert later.tolist() == [False, False, True, False, True] and (first == ~later).all()
+    docs, places = np.array([1, 1, 2, 2, 9]), np.array([0, 4, 3, 300, 1])
+    for values in (hashes, hashes[:, 0], hashes[:, 1].astype(np.uint32)):
+        for sent, got in zip((values, docs, places), unpack(pack(values, docs, places)), strict=True):
+            assert np.array_equal(sent, got)
