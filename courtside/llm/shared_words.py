@@ -4,8 +4,8 @@ Both substring operators first find anchors, places where a document shares
 some words with another. Here the windows around the anchors are compared in
 full: a window of ``window`` words is a copy if its words also start in a
 document with a smaller id, and runs of copied windows make up maximal
-repeats. Windows are equal if two independent 64-bit hashes of their words
-are: among 10**13 windows, one hash alone would confuse millions of pairs.
+repeats. Windows are equal if 96 bits of two independent hashes of their words
+are: among 10**13 windows, 64 bits alone would confuse millions of pairs.
 
 Hashes travel in packed groups, one binary value per task and bucket. A task
 settles repeats among its own documents at once and sends on only the first
@@ -49,7 +49,7 @@ def pack(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> bytes:
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count, doc, size = np.frombuffer(data, np.int64, 3).tolist()
     at = 24
-    hashes = np.frombuffer(data, f"u{size}", count, at) if size <= 8 else np.frombuffer(data, np.uint64, 2 * count, at).reshape(-1, 2)
+    hashes = np.frombuffer(data, f"u{size}", count, at) if size <= 8 else np.frombuffer(data, np.uint32, 3 * count, at).reshape(-1, 3)
     at += size * count
     columns = []
     for _ in range(2):
@@ -66,7 +66,7 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that sorts the keys (stable), the start of each run of equal keys, and each sorted row's run.
 
-    Keys are single numbers or rows of two.
+    Keys are single numbers or rows of several.
     """
     order = np.argsort(keys, kind="stable") if keys.ndim == 1 else np.lexsort(keys.T)
     held = keys[order]
@@ -86,9 +86,9 @@ def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, widt
     returns masks of the rows found and of those that others still need. It
     sees the rows of each task first, and last (``True``) what is left of each
     bucket. A hash travels as its bucket, drawn from its upper half, and
-    ``width`` more bytes; with 16, ``rows`` gives two hashes for each row. A
-    place can be listed twice. ``read`` adds the column ``text`` to batches
-    that lack it.
+    ``width`` more bytes; with 12, ``rows`` gives three 32-bit numbers for
+    each row. A place can be listed twice. ``read`` adds the column ``text``
+    to batches that lack it.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +110,8 @@ def exchange(source: DataFrame, rows: Callable, judge: Judge, buckets: int, widt
                 names.append(-1 - int(docs[take[0]]) % buckets)
                 packed.append(pack(np.zeros(len(take), np.uint8), docs[take], places[take]))
             hashes, docs, places = hashes[needed], docs[needed], places[needed]
-            lead = hashes if width <= 8 else hashes[:, 0]
-            bucket = ((lead >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+            upper = hashes >> np.uint64(40) if hashes.ndim == 1 else hashes[:, 0].astype(np.uint64) >> np.uint64(8)
+            bucket = (upper * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
             short = hashes.astype(f"u{width}") if width < 8 else hashes
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[: len(order)])
@@ -194,11 +194,12 @@ def copied_windows(docs: DataFrame, anchors: DataFrame, anchor: int, window: int
         near = np.cumsum(open_at - shut_at)[starts] > 0
         starts, text = starts[near], text[near]
         hashes = word_hashes(words)
-        both = [window_hashes(h, window)[starts] for h in (hashes, mixed(hashes + np.uint64(1)))]
-        return np.stack(both, axis=1), piece.column("key").to_numpy()[text], starts - words.bounds[:-1][text]
+        one, two = (window_hashes(h, window)[starts] for h in (hashes, mixed(hashes + np.uint64(1))))
+        parts = [(h >> np.uint64(32)).astype(np.uint32) for h in (one, two)]
+        return np.stack([*parts, one.astype(np.uint32)], axis=1), piece.column("key").to_numpy()[text], starts - words.bounds[:-1][text]
 
     near = whole_rows(docs).join(anchors.select(join_key(), "places"), "key")
-    return exchange(near, rows, copied, buckets, 16, with_texts).withColumnRenamed("places", "copies")
+    return exchange(near, rows, copied, buckets, 12, with_texts).withColumnRenamed("places", "copies")
 
 
 def covered(words: Words, copies: pa.Array, window: int) -> np.ndarray:

@@ -131,11 +131,11 @@ def test_passages_are_listed_per_text_of_a_shared_id(spark):
     assert found[1:] in ([(3, 0, 55)], [(3, 2, 55)])  # the later of the two texts, by their hashes
 
 
-def test_windows_with_one_equal_hash_are_told_apart():
-    hashes = np.array([[7, 1], [7, 2], [7, 1], [8, 1], [7, 2]], np.uint64)
+def test_windows_with_partly_equal_hashes_are_told_apart():
+    hashes = np.array([[7, 1, 5], [7, 2, 5], [7, 1, 5], [8, 1, 5], [7, 2, 5]], np.uint32)
     later, first = copied(hashes, np.array([1, 2, 3, 4, 5]), True)
     assert later.tolist() == [False, False, True, False, True] and (first == ~later).all()
     docs, places = np.array([1, 1, 2, 2, 9]), np.array([0, 4, 3, 300, 1])
-    for values in (hashes, hashes[:, 0], hashes[:, 1].astype(np.uint32)):
+    for values in (hashes, hashes[:, 0], hashes[:, 1].astype(np.uint64)):
         for sent, got in zip((values, docs, places), unpack(pack(values, docs, places)), strict=True):
             assert np.array_equal(sent, got)
