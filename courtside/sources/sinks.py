@@ -65,60 +65,35 @@ def require_valid(violations: DataFrame, what: str) -> None:
         raise LoadRejected(f"{what}: {len(found)} kinds of invalid rows, nothing written", found)
 
 
-def balanced_for_write(
-    df: DataFrame, partition_col: str, spread_cols: Sequence[str], rows_per_file: int = 5_000_000
-) -> DataFrame:
-    """Repartition ``df`` so each write task holds whole small dates and slices of large ones.
-
-    Rows per date are counted first (one row per date, bounded by the
-    calendar, so the counts are broadcast); a date with more than
-    ``rows_per_file`` rows is spread over several tasks by a hash of
-    ``spread_cols``. The partition count is explicit so adaptive execution
-    keeps the write parallel instead of folding it into one task.
+def _write_dates(df: DataFrame, path: str, partition_col: str, spread_cols: Sequence[str], mode: str) -> None:
+    """Write a folder per date, dealing rows to tasks in ranges of date and ``spread_cols``.
+
+    A task holds whole small dates or a slice of a large one. The number of
+    tasks is given, so that adaptive execution doesn't fold a write of many
+    dates into one task.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows")).select(
-        F.col(partition_col).alias("_part_key"),
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("int").alias("_slices"),
-    )
-    salted = df.join(F.broadcast(counts), df[partition_col].eqNullSafe(counts["_part_key"]), "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.coalesce(F.col("_slices"), F.lit(1)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [c for c in spread_cols or df.columns if c != partition_col]
+    (
+        df.repartitionByRange(tasks, partition_col, *keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy(partition_col)
+        .parquet(path)
     )
-    return salted.repartition(n, partition_col, "_slice").drop("_part_key", "_slices", "_slice")
 
 
 def replace_table(df: DataFrame, path: str, partition_col: str | None = None, spread_cols: Sequence[str] = ()) -> None:
     """Replace a whole table with ``df`` (a rerun over the same input writes the same table)."""
     if partition_col is None:
         df.write.mode("overwrite").parquet(path)
-        return
-    df = df.persist()
-    try:
-        balanced = balanced_for_write(df, partition_col, spread_cols or df.columns)
-        (
-            balanced.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        df.unpersist()
+    else:
+        _write_dates(df, path, partition_col, spread_cols, "static")
 
 
 def replace_dates(df: DataFrame, path: str, partition_col: str, spread_cols: Sequence[str] = ()) -> None:
     """Rewrite only the dates present in ``df``; other dates stay as they are."""
-    df = df.persist()
-    try:
-        balanced = balanced_for_write(df, partition_col, spread_cols or df.columns)
-        (
-            balanced.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        df.unpersist()
+    _write_dates(df, path, partition_col, spread_cols, "dynamic")
 
 
 def _catalog_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> str:
