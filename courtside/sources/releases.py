@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RELEASE = "release long, tables map<string,struct<folder:string,digest:string>>"
+#: What stands between the keys that a line names and the line's own JSON text.
+VALUE = ',"value":'
 
 
 class Releases:
@@ -39,10 +41,12 @@ class Releases:
             found = None
         return (found.release, found.tables) if found else (0, {})
 
-    def _folder(self, table: str, kind: str) -> str:
-        folder = f"{self.base}/{table}/{uuid4().hex}"
-        self.written[table] = (folder, kind)
-        return folder
+    def _write(self, table: str, rows: DataFrame, form: str, keys: Sequence[str]) -> None:
+        """Write rows to a new folder for the next release, counting and hashing them on the way there."""
+        folder, seen = f"{self.base}/{table}/{uuid4().hex}", Observation()
+        hashes = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)"))
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), hashes.alias("hashes")).write.partitionBy(*keys).format(form).save(folder)
+        self.written[table] = (folder, f"{seen.get['rows']}:{seen.get['hashes']}:{rows.schema.simpleString()}")
 
     def write(self, table: str, rows: DataFrame, date_col: str | None = None, spread_cols: Sequence[str] = ()) -> None:
         """Write a table for the next release, with a folder per date if ``date_col`` is given.
@@ -50,27 +54,26 @@ class Releases:
         Dates are dealt to tasks in ranges of date and ``spread_cols``, which
         also divide a date that is too large for one task.
         """
-        folder = self._folder(table, "parquet")
-        if date_col is None:
-            rows.write.parquet(folder)
-            return
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows.repartitionByRange(tasks, date_col, *spread_cols).write.partitionBy(date_col).parquet(folder)
-
-    def write_lines(self, table: str, lines: DataFrame, keys: Sequence[str]) -> None:
-        """Write the text column ``value`` for the next release, one line per row, in folders by ``keys``."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = lines.select(*keys, "value")
+        if date_col is not None:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, date_col, *spread_cols)
+        self._write(table, rows, "parquet", [date_col] if date_col else [])
+
+    def write_lines(self, table: str, lines: DataFrame, keys: Sequence[str], inner_keys: Sequence[str] = ()) -> None:
+        """Write the text column ``value`` for the next release, one line per row, in folders by ``keys``.
+
+        ``inner_keys`` are for keys with few lines each, where a folder per key
+        would cost more than its lines. They order the lines of a folder, and
+        each line names its own: ``{"game_id":"0029600001","value":...}``.
+        ``value`` must then be JSON.
+        """
         if keys:
-            spread = spread.repartitionByRange(tasks, *keys)
-        spread.write.partitionBy(*keys).text(self._folder(table, "text"))
-
-    def _digest(self, folder: str, kind: str) -> str:
-        """Number and summed hashes of the rows, whatever their order."""
-        rows = self.spark.read.format(kind).load(folder)
-        total = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)"))
-        count, hashes = rows.agg(F.count(F.lit(1)), total).first()
-        return f"{count}:{hashes}:{rows.schema.simpleString()}"
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            lines = lines.repartitionByRange(tasks, *keys, *inner_keys).sortWithinPartitions(*keys, *inner_keys)
+        if inner_keys:
+            named = F.to_json(F.struct(*inner_keys), {"ignoreNullFields": "false"})
+            lines = lines.withColumn("value", F.concat(F.rtrim(named, F.lit("}")), F.lit(VALUE), "value", F.lit("}")))
+        self._write(table, lines.select(*keys, "value"), "text", keys)
 
     def _discard(self, folder: str) -> None:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -80,8 +83,7 @@ class Releases:
         """Make everything written since the last call the current tables, at once; returns the release's number."""
         number, entries = self.latest()
         changed = {}
-        for table, (folder, kind) in self.written.items():
-            digest = self._digest(folder, kind)
+        for table, (folder, digest) in self.written.items():
             if table in entries and entries[table].digest == digest:
                 self._discard(folder)
             else:
@@ -106,8 +108,15 @@ class Releases:
 
     def read_lines(self, table: str, keys: Sequence[str]) -> DataFrame:
         """The lines of a table of the latest release as ``value``, with their keys as strings."""
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in ("value", *keys)])
         _, entries = self.latest()
         if table not in entries:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).text(entries[table].folder)
+            return self.spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in ("value", *keys)]))
+        folder = entries[table].folder
+        outer = self.spark.read.text(folder).columns if keys else ["value"]
+        lines = self.spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in outer])).text(folder)
+        inner = [k for k in keys if k not in outer]
+        if not inner:
+            return lines.select("value", *keys)
+        named = {k: F.get_json_object("value", f"$.{k}") for k in inner}
+        start = F.instr("value", F.lit(VALUE)) + len(VALUE)
+        return lines.withColumns(named | {"value": F.substring("value", start, F.length("value") - start)}).select("value", *keys)

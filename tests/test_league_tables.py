@@ -71,6 +71,24 @@ def test_staged_lines_equal_the_documents(spark, size):
     assert release.latest() == before and release.read_lines("box_score_records", league_tables.RECORD_KEYS).count() == len(found)
 
 
+def test_games_of_a_date_share_a_folder(spark):
+    root, base = _folder(), _folder()
+    body = '{"PlayerStats":[{"PIE":1.50,"GAME_ID":"x"},{}],"TeamStats":[{"a":",\\"value\\":"}]}'
+    docs = _documents(spark, [body] * 40).withColumn("fetched_at", F.lit("2024-02-01").cast("timestamp"))
+    docs.write.parquet(f"{root}/{tables.BOX_SCORE_DOCS}.parquet")
+    found = league_tables.stage_box_score_records(spark, root, base).collect()
+    release = Releases(spark, base)
+    folder = release.latest()[1]["box_score_records"].folder
+    files = sorted(Path(folder.removeprefix("file:")).rglob("*.txt"))
+    assert len({f.parent for f in files}) == 1 and len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for file in files:
+        lines = [json.loads(line) for line in file.read_text().splitlines()]
+        order = [(line["game_id"], line["entity"], line["position"]) for line in lines]
+        assert order == sorted(order)
+    back = release.read_lines("box_score_records", league_tables.RECORD_KEYS).collect()
+    assert sorted(tuple(r) for r in back) == sorted((r.record, r.season, r.game_date, r.game_id, r.entity) for r in found)
+
+
 def test_landed_document_with_line_breaks_stays_whole(spark):
     path = os.path.join(_folder(), "docs")
     landing.land_payloads(_documents(spark, [BODY]), path, ["season", "game_id"])
