@@ -93,13 +93,12 @@ def problems(value: Column, result_set: str, strict: bool = False) -> Column:
     """
     schema, required = BOX_RESULT_SETS[result_set]
     kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
-    expected = F.create_map(
-        *[
-            F.lit(x)
-            for name, kind in kinds.items()
-            for x in (name, FITTING[kind] if strict else NUMBER if kind != "string" else ".*")
-        ]
-    )
+    expected = F.create_map(*[F.lit(x) for name, kind in kinds.items() for x in (name, kind if strict or kind == "string" else "double")])
+
+    def fits(kind: Column, column: Column) -> Column:
+        number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        text = kind == "STRING" if strict else F.lit(True)
+        return F.when(column == "bigint", kind == "BIGINT").when(column == "double", number).otherwise(text)
 
     def problem(field: Column, name: str) -> Column:
         return F.struct(F.lit(result_set).alias("result_set"), field.alias("field"), F.lit(name).alias("problem"))
@@ -108,7 +107,7 @@ def problems(value: Column, result_set: str, strict: bool = False) -> Column:
         known = F.element_at(expected, entry["key"])
         kind = F.schema_of_variant(entry["value"])
         return F.when(known.isNull(), problem(entry["key"], "unknown_field")).when(
-            (kind != "VOID") & ~F.regexp_like(kind, known), problem(entry["key"], "bad_value")
+            (kind != "VOID") & ~fits(kind, known), problem(entry["key"], "bad_value")
         )
 
     def of_record(record: Column) -> Column:
@@ -147,6 +146,10 @@ def checked_documents(docs: DataFrame, result_set: str) -> DataFrame:
     """
     keys = [c for c in docs.columns if c != "body"]
     values = docs.select(*keys, F.explode_outer(json_value()).alias("_value"))
-    typed = F.transform(_elements("_value", result_set), lambda record: F.struct(*typed_fields(record, result_set)))
     valid = F.col("_value").isNotNull() & (F.size(problems(F.col("_value"), result_set, strict=True)) == 0)
-    return values.select(*keys, typed.alias("records"), valid.alias("valid"))
+    typed = F.transform(_elements("_value", result_set), lambda record: F.struct(*typed_fields(record, result_set)))
+    # Where every value has its column's type, all of them can be taken at once.
+    schema, _ = BOX_RESULT_SETS[result_set]
+    whole = F.try_variant_get("_value", f"$.{result_set}", f"array<{schema.simpleString()}>")
+    checked = values.select("*", valid.alias("valid"))
+    return checked.select(*keys, F.when(F.col("valid"), whole).otherwise(typed).alias("records"), "valid")

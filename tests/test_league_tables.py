@@ -117,6 +117,13 @@ def test_release_changes_all_tables_or_none(spark):
     assert release.publish() == 2
 
 
+def test_release_tells_keys_apart_that_read_as_one_number(spark):
+    release = Releases(spark, _folder())
+    for number, game in enumerate(["01", "1"], start=1):
+        release.write_lines("a", spark.createDataFrame([(game, "{}")], "game string, value string"), ["game"])
+        assert release.publish() == number
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_rebuild_reports_every_table_and_date(spark, size):
     root, base = data_root(size), _folder()
