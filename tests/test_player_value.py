@@ -37,6 +37,8 @@ def test_ridge_solves_each_group(spark):
     found = ridge(spark.createDataFrame(cells, CELLS), spark.createDataFrame(targets, TARGETS), penalty=0.5).collect()
     assert {(r.group, r.column) for r in found} == set(expected) and len(found) == len(expected)
     assert max(abs(r.weight - expected[r.group, r.column]) for r in found) < 1e-6
+    split = ridge(spark.createDataFrame(cells, CELLS), spark.createDataFrame(targets, TARGETS), penalty=0.5, block_cells=40).collect()
+    assert len(split) == len(expected) and max(abs(r.weight - expected[r.group, r.column]) for r in split) < 1e-6
 
 
 def test_ridge_of_nothing_and_without_a_penalty(spark):
