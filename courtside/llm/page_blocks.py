@@ -58,11 +58,16 @@ def _names_furniture(tag: str, attributes: dict[str, str], in_article: bool) ->
     return any(name & AROUND_NAMES for name in names)
 
 
-def blocks(page: str) -> list[tuple[int, str]]:
-    """Non-empty blocks in page order, character references decoded and white space folded to one space."""
-    found: list[tuple[int, str]] = []
+def blocks(page: str) -> list[tuple[int, int, str]]:
+    """Non-empty blocks in page order: what each belongs to, the number of the ``article`` or ``main`` around it, and its text.
+
+    Character references are decoded and white space is folded to one space.
+    An ``article`` inside another is part of it.
+    """
+    found: list[tuple[int, int, str]] = []
     parts: list[str] = []
     depth = {"article": 0, "main": 0}
+    opened = {"article": 0, "main": 0}
     leaving: tuple[str, bool] | None = None  # the element around the text that is open, and whether only its names tell so
     inside = at = 0
     seen_article = False
@@ -72,7 +77,7 @@ def blocks(page: str) -> list[tuple[int, str]]:
         parts.clear()
         if text:
             kind = FURNITURE if leaving else ARTICLE if depth["article"] else MAIN if depth["main"] else LOOSE
-            found.append((kind, text))
+            found.append((kind, opened["article" if kind == ARTICLE else "main"], text))
 
     for match in TAG.finditer(page):
         parts.append(page[at : match.start()])
@@ -106,6 +111,7 @@ def blocks(page: str) -> list[tuple[int, str]]:
             end_block()
             leaving, inside = (tag, not by_tag and not re.search(r"\bcomments?\b", f"{known.get('class')} {known.get('id')}")), 1
         elif tag in depth:
+            opened[tag] += not depth[tag]
             depth[tag] += 1
             seen_article |= tag == "article"
     parts.append(page[at:])

@@ -87,3 +87,24 @@ def test_pages_with_one_id_are_told_apart(spark):
     rows = [(1, "http://one/1", f"<div>{common}</div><p>first page</p>"), (1, "http://one/2", f"<p>{own}</p>"), (2, "http://one/3", f"<div>{common}</div><p>third page</p>")]
     found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)).collect()
     assert sorted((r.page_id, r.text) for r in found) == [(1, "first page"), (1, own), (2, "third page")]
+
+
+def test_articles_that_other_pages_repeat_go_beside_an_own_one(spark):
+    cards = "".join(f"<article><h3>Card {c}</h3><p>Ten words lead from here to story {c} of ours</p></article>" for c in "xy")
+    own = {i: " ".join(f"own{i}x{j}" for j in range(40)) for i in range(3)}
+    line = "<p>This line stands in the article of every page here</p>"
+    rows = [(i, f"http://one/{i}", f"<article><p>{own[i]}</p>{line}</article>{cards}") for i in own]
+    copied = " ".join(f"copied{j}" for j in range(60))
+    rows += [(i, f"http://one/{i}", f"<article>{copied}</article><article>Only page {i} has this short card</article>") for i in (7, 8)]
+    rows.append((9, "http://two/9", rows[0][2]))
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert all(found[i] == f"{own[i]} This line stands in the article of every page here" for i in own)
+    assert all(found[i] == f"{copied} Only page {i} has this short card" for i in (7, 8))
+    assert found[9].endswith("Card y Ten words lead from here to story y of ours")
+
+
+def test_a_page_stored_twice_does_not_repeat_itself(spark):
+    common = " ".join(f"shared{i}" for i in range(20))
+    rows = [(i, f"http://one/{i}", f"<div>{common}</div><p>Page {i} has these nine words of its own</p>") for i in (1, 1, 2)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)).collect()
+    assert sorted(r.text for r in found) == [f"Page {i} has these nine words of its own" for i in (1, 1, 2)]
